@@ -242,3 +242,178 @@ def holidays_for_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return hol.refresh_holiday_calendar(_feed(spark, folder), run_dir(spark, "holiday_calendar"), COUNTRY, 2026)
+
+
+# -- versions, quality ---------------------------------------------------------------
+
+def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.quality import landing_lag_by_file as lag
+    return lag(_records(spark, folder))
+
+
+def reopened_issue_share(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.quality import reopened_issue_share as share
+    records = _records(spark, folder).select("id", "issue_type", "timestamps", "source_file", "record_no",
+                                             "exported_at")
+    return share(versions.latest_versions(records))
+
+
+def analyst_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.quality import analyst_name_conflicts as conflicts
+    return conflicts(_records(spark, folder))
+
+
+def validate_issue_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine (failing records with reasons) and the passing records; return the quarantine."""
+    from slaclock.operators import quality
+    records = _records(spark, folder)
+    out = run_dir(spark, "validation")
+    quarantine = sinks.write_parquet(quality.record_failures(records), f"{out}/quarantine")
+    quality.passing_records(records).write.mode("overwrite").parquet(f"{out}/passed")
+    return quarantine
+
+
+def silver_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.quality import silver_rejection_summary as summary
+    current = current_for_silver(_records(spark, folder))
+    return summary(current, sla.build_silver(current, _clock(spark, folder)))
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.profiling import profile_table as profile
+    return profile(_records(spark, folder))
+
+
+def describe_table(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.profiling import describe_table as describe
+    return describe(_records(spark, folder))
+
+
+def analyst_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.identity import analyst_identity_groups as groups
+    return groups(_records(spark, folder))
+
+
+# -- time-aware views ------------------------------------------------------------------
+
+AS_OF_GOLD = dt.datetime(2025, 12, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
+AS_OF_OPEN = dt.datetime(2026, 12, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def gold_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.plans.batch import gold_as_of as as_of
+    return as_of(_records(spark, folder).select(*SILVER_INPUT), _clock(spark, folder), AS_OF_GOLD)
+
+
+def open_sla_breaches_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.backlog import open_sla_breaches_as_of as breaches
+    return breaches(current_for_silver(_records(spark, folder)), _clock(spark, folder), AS_OF_OPEN)
+
+
+def backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators.backlog import backlog_by_day as backlog
+    return backlog(spark, current_for_silver(_records(spark, folder)))
+
+
+def holiday_effect_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of resolution: business hours with and without the holiday calendar."""
+    from slaclock.functions.rounding import hundredths_of
+    from slaclock.functions.timeparse import utc_month
+    gold = gold_frame(spark, folder)
+    plain = cal.BusinessClock(spark, None)
+    rows = plain.with_business_micros(gold, "created_at", "resolved_at", "_us")
+    g = (rows.withColumn("resolved_month", utc_month(F.col("resolved_at")))
+         .groupBy("resolved_month")
+         .agg(F.count(F.lit(1)).alias("rows"),
+              F.sum(hundredths_of(F.col("resolution_hours"))).alias("_with"),
+              F.sum(hundredths_from_micros(F.col("_us"))).alias("_without")))
+    return g.select("resolved_month", "rows", (F.col("_with") / F.lit(100.0)).alias("hours_with_holidays"),
+                    (F.col("_without") / F.lit(100.0)).alias("hours_without_holidays"),
+                    ((F.col("_without") - F.col("_with")) / F.lit(100.0)).alias("holiday_hours"))
+
+
+# -- approximate aggregates ------------------------------------------------------------
+
+def approx_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators import approx
+    return approx.approx_resolution_quantiles(gold_frame(spark, folder))
+
+
+def approx_distinct_issues_by_analyst(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators import approx
+    return approx.approx_distinct_issues_by_analyst(gold_frame(spark, folder))
+
+
+def approx_median_hours_by_analyst(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators import approx
+    return approx.approx_median_hours_by_analyst(gold_frame(spark, folder))
+
+
+def approx_busiest_analysts(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.operators import approx
+    return approx.approx_busiest_analysts(gold_frame(spark, folder))
+
+
+# -- batch and export files -------------------------------------------------------------
+
+def run_sla_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole batch from landed records and the holiday feed; returns Gold."""
+    from slaclock.plans.batch import run_sla_batch as run
+    return run(spark, _records(spark, folder), _feed(spark, folder), run_dir(spark, "sla_batch"))
+
+
+def _docs(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, folder, "export_docs")
+
+
+def classify_export_layout(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.sources import exports
+    return exports.classify_export_layout(_docs(spark, folder))
+
+
+def ingest_issue_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every export file; unreadable files are written to a rejected list."""
+    from slaclock.sources import exports
+    docs = _docs(spark, folder)
+    out = run_dir(spark, "ingest_exports")
+    exports.rejected_files(docs).write.mode("overwrite").parquet(f"{out}/rejected")
+    return sinks.write_parquet(exports.ingest_issue_exports(docs), f"{out}/records")
+
+
+def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the Bronze landing table (one JSON text per record) and the rejected files."""
+    from slaclock.sources import exports
+    docs = _docs(spark, folder)
+    out = run_dir(spark, "bronze")
+    exports.rejected_files(docs).write.mode("overwrite").parquet(f"{out}/rejected")
+    return sinks.write_parquet(exports.land_raw_exports(docs), f"{out}/records")
+
+
+def scan_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.sources import exports
+    return exports.scan_json_envelope(_docs(spark, folder))
+
+
+def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.sources import exports
+    return exports.scan_json_array(_docs(spark, folder))
+
+
+def scan_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+    """Explicit NDJSON reader; files with a malformed line are written to a rejected list."""
+    from slaclock.sources import exports
+    docs = _docs(spark, folder)
+    exports.scan_ndjson_rejected(docs).write.mode("overwrite").parquet(run_dir(spark, "ndjson_rejected"))
+    return exports.scan_ndjson(docs)
+
+
+def export_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.sources import exports
+    return exports.export_schema_drift(_docs(spark, folder))
+
+
+def incremental_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """One incremental run over the export files into a fresh state folder."""
+    from slaclock.plans.incremental import ingest_increment
+    return ingest_increment(spark, _docs(spark, folder), run_dir(spark, "incremental_ingest"))

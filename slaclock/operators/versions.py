@@ -26,11 +26,13 @@ def dedupe_issue_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["source_file", "record_no"]).select(*records.columns)
 
 
-def latest_versions(records: DataFrame, key: str = "id", order: list[str] | None = None) -> DataFrame:
+def latest_versions(records: DataFrame, key: str = "id", order: list[str] | None = None,
+                    keep_null_keys: bool = True) -> DataFrame:
     """One row per non-null ``key``: the record with the greatest ``order`` tuple.
 
-    Rows with a null key cannot be matched; each distinct one is kept once.
-    Runs as ``max_by`` in a hash aggregate with partial aggregation.
+    Rows with a null key cannot be matched; each distinct one is kept once
+    (or all are left out when ``keep_null_keys`` is false).  Runs as
+    ``max_by`` in a hash aggregate with partial aggregation.
     """
     order = order or VERSION_KEY
     cols = records.columns
@@ -40,6 +42,8 @@ def latest_versions(records: DataFrame, key: str = "id", order: list[str] | None
              .groupBy(key)
              .agg(F.max_by(packed, rank).alias("_r"))
              .select("_r.*"))
+    if not keep_null_keys:
+        return keyed
     unkeyed = dedupe_issue_records(records.where(F.col(key).isNull()))
     return keyed.unionByName(unkeyed)
 

@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, over the input tables as views.
+
+Used by the tests as an independent check of the Spark plans.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
