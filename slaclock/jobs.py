@@ -375,19 +375,23 @@ def classify_export_layout(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_issue_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of every export file; unreadable files are written to a rejected list."""
     from slaclock.sources import exports
-    docs = _docs(spark, folder)
+    classified = exports.with_layout(_docs(spark, folder)).persist()
     out = run_dir(spark, "ingest_exports")
-    exports.rejected_files(docs).write.mode("overwrite").parquet(f"{out}/rejected")
-    return sinks.write_parquet(exports.ingest_issue_exports(docs), f"{out}/records")
+    exports.rejected_files(classified).write.mode("overwrite").parquet(f"{out}/rejected")
+    records = sinks.write_parquet(exports.ingest_issue_exports(classified), f"{out}/records")
+    classified.unpersist()
+    return records
 
 
 def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the Bronze landing table (one JSON text per record) and the rejected files."""
     from slaclock.sources import exports
-    docs = _docs(spark, folder)
+    classified = exports.with_layout(_docs(spark, folder)).persist()
     out = run_dir(spark, "bronze")
-    exports.rejected_files(docs).write.mode("overwrite").parquet(f"{out}/rejected")
-    return sinks.write_parquet(exports.land_raw_exports(docs), f"{out}/records")
+    exports.rejected_files(classified).write.mode("overwrite").parquet(f"{out}/rejected")
+    landed = sinks.write_parquet(exports.land_raw_exports(classified), f"{out}/records")
+    classified.unpersist()
+    return landed
 
 
 def scan_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
