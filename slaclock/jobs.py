@@ -421,3 +421,51 @@ def incremental_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental run over the export files into a fresh state folder."""
     from slaclock.plans.incremental import ingest_increment
     return ingest_increment(spark, _docs(spark, folder), run_dir(spark, "incremental_ingest"))
+
+
+# -- streams -------------------------------------------------------------------------------
+
+def stream_latest_issue_state(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_latest_issue_state(spark, table_glob(folder, "issue_records"), run_dir(spark, "stream_current"))
+
+
+def stream_silver_issues(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_silver_issues(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
+                                        run_dir(spark, "stream_silver"))
+
+
+def stream_compliance_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_compliance_by_priority(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
+                                                 run_dir(spark, "stream_compliance"))
+
+
+def stream_avg_sla_by_issue_type(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_avg_sla_by_issue_type(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
+                                                run_dir(spark, "stream_type_report"))
+
+
+def stream_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_breach_alerts(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
+                                        run_dir(spark, "stream_alerts"))
+
+
+def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_ingest_exports(spark, table_glob(folder, "export_docs"), run_dir(spark, "stream_exports"))

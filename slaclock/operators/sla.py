@@ -35,12 +35,13 @@ def sla_target(priority: Column, targets: dict[str, int] | None = None) -> Colum
     return (expr if expr is not None else F.lit(None)).cast("int")
 
 
-def flatten_periods(current: DataFrame, keep_empty_periods: bool = False) -> DataFrame:
+def flatten_periods(current: DataFrame, keep_empty_periods: bool = False, carry: tuple = ()) -> DataFrame:
     """One row per assignee element x timestamps pair of every record.
 
     A null or empty assignee array, or a null element, gives one row with null
     assignee fields.  A null or empty timestamps array gives no row, unless
     ``keep_empty_periods`` asks for one pair of nulls.  Timestamp text is kept.
+    Columns named in ``carry`` are passed through unchanged.
     """
     explode_ts = F.explode_outer if keep_empty_periods else F.explode
     return (current
@@ -53,6 +54,7 @@ def flatten_periods(current: DataFrame, keep_empty_periods: bool = False) -> Dat
                 F.col("_a.email").alias("assignee_email"),
                 F.col("_p.created_at").alias("created_text"),
                 F.col("_p.resolved_at").alias("resolved_text"),
+                *carry,
             ))
 
 
@@ -74,20 +76,21 @@ def score(df: DataFrame, clock: BusinessClock, targets: dict[str, int] | None =
 
 
 def build_silver(current: DataFrame, clock: BusinessClock, targets: dict[str, int] | None = None,
-                 hours_per_day: int = 8) -> DataFrame:
+                 hours_per_day: int = 8, carry: tuple = ()) -> DataFrame:
     """Silver rows from current-issue records.
 
     Rows whose resolved_at text is null or does not parse are dropped; a bad
     created_at stays null and scores 0 hours (so it meets any target), while a
     priority without a target never meets it.  Repeated rows stay.
+    Columns named in ``carry`` follow the 13 Silver columns.
     """
-    flat = flatten_periods(current)
+    flat = flatten_periods(current, carry=carry)
     typed = (flat
              .withColumn("resolved_at", parse_utc_timestamp(F.col("resolved_text")))
              .where(F.col("resolved_at").isNotNull())
              .withColumn("created_at", parse_utc_timestamp(F.col("created_text")))
              .drop("created_text", "resolved_text"))
-    return score(typed, clock, targets, hours_per_day).select(*SILVER_COLUMNS)
+    return score(typed, clock, targets, hours_per_day).select(*SILVER_COLUMNS, *carry)
 
 
 def build_gold(silver: DataFrame, excluded_status: str = EXCLUDED_STATUS) -> DataFrame:

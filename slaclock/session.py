@@ -60,3 +60,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob naming ``<folder>/<name>.parquet`` whether it is one file or a folder.
+
+    File streams need a folder or a glob; a glob also works for a single file.
+    """
+    return os.path.join(folder, f"{name}[.]parquet")
