@@ -469,3 +469,56 @@ def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
     return streams.stream_ingest_exports(spark, table_glob(folder, "export_docs"), run_dir(spark, "stream_exports"))
+
+
+# -- models ----------------------------------------------------------------------------------
+
+def _model_inputs(spark: SparkSession, folder: str):
+    """Gold rows with id and creation time, with their issue's project, and the current issues."""
+    from slaclock.operators import models
+    records = _records(spark, folder)
+    current = versions.latest_versions(records.select(*SILVER_INPUT, "fields"))
+    projects = current.where(F.col("id").isNotNull()).select("id", F.col("fields.project").alias("project"))
+    gold = sla.build_gold(sla.build_silver(current.drop("fields"), _clock(spark, folder)))
+    rows = models.model_rows(gold, projects).persist()
+    return rows, current, projects
+
+
+def sla_breach_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on non-holdout Gold rows, save the model, score open periods; return holdout probabilities."""
+    from slaclock.operators import models
+    rows, current, projects = _model_inputs(spark, folder)
+    model = models.fit_breach_classifier(rows.where(~models.is_holdout()))
+    out = run_dir(spark, "breach_classifier")
+    model.write().overwrite().save(f"{out}/model")
+    open_rows = _open_periods(current.drop("fields"), projects)
+    models.breach_probability(model, open_rows).select(*models.OUTPUT, "breach_probability").write.mode(
+        "overwrite").parquet(f"{out}/open_period_scores")
+    scored = models.breach_probability(model, rows.where(models.is_holdout()))
+    return sinks.write_parquet(scored.select(*models.OUTPUT, "breach_probability"), f"{out}/holdout_scores")
+
+
+def _open_periods(current: DataFrame, projects: DataFrame) -> DataFrame:
+    """Work periods of current issues that are still open (no valid resolution) and have a start."""
+    from slaclock.operators import models
+    flat = sla.flatten_periods(current.where(F.col("id").isNotNull()))
+    rows = (flat.withColumn("created_at", parse_utc_timestamp(F.col("created_text")))
+            .where(parse_utc_timestamp(F.col("resolved_text")).isNull() & F.col("created_at").isNotNull()))
+    return models.opening_features(rows.join(projects, on="id", how="left"))
+
+
+def resolution_hours_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the conditional-median model on non-holdout rows, save it; return holdout predictions."""
+    from slaclock.operators import models
+    rows, _, _ = _model_inputs(spark, folder)
+    model = models.CellMedianRegressor().fit(rows.where(~models.is_holdout()))
+    out = run_dir(spark, "hours_regressor")
+    model.save(f"{out}/model")
+    predicted = model.predict(rows.where(models.is_holdout()))
+    return sinks.write_parquet(predicted.select(*models.OUTPUT, "predicted_hours"), f"{out}/holdout_predictions")
+
+
+def analyst_workload_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means clusters of analysts by workload profile."""
+    from slaclock.operators import models
+    return models.workload_clusters(gold_frame(spark, folder))
