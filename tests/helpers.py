@@ -41,6 +41,8 @@ def norm(rows):
                 v = round(v, 6)
             if isinstance(v, dt.datetime) and v.tzinfo is not None:
                 v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            if isinstance(v, list):
+                v = tuple(v)
             t.append(v)
         out.append(tuple(t))
-    return sorted(out, key=lambda x: tuple((v is None, str(type(v)), v if v is not None else 0) for v in x))
+    return sorted(out, key=lambda x: tuple((v is None, str(type(v)), repr(v)) for v in x))
