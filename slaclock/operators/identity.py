@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slaclock.session import shared_dir
+
 MAX_ROUNDS = 100
 
 
 def analyst_identity_groups(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    shared_dir(records.sparkSession)  # checkpoints need the shared folder
     el = records.select(F.explode("assignee").alias("a")).select(
         F.col("a.id").alias("aid"), F.lower(F.trim(F.col("a.email"))).alias("email"))
     el = el.where(F.col("aid").isNotNull())

@@ -30,22 +30,24 @@ def latest_versions(records: DataFrame, key: str = "id", order: list[str] | None
                     keep_null_keys: bool = True) -> DataFrame:
     """One row per non-null ``key``: the record with the greatest ``order`` tuple.
 
-    Rows with a null key cannot be matched; each distinct one is kept once
-    (or all are left out when ``keep_null_keys`` is false).  Runs as
-    ``max_by`` in a hash aggregate with partial aggregation.
+    Rows with a null key cannot be matched; each distinct one (by its
+    source_file, record_no) is kept once, or all are left out when
+    ``keep_null_keys`` is false.  One scan and one ``max_by`` hash/sort
+    aggregate with a map-side partial step: a key's versions (and a record's
+    copies) are reduced inside each task before the shuffle.
     """
     order = order or VERSION_KEY
     cols = records.columns
+    rows = records if keep_null_keys else records.where(F.col(key).isNotNull())
+    if keep_null_keys:
+        null_key = F.col(key).isNull()
+        group = [F.col(key), F.when(null_key, F.col("source_file")).alias("_nk_file"),
+                 F.when(null_key, F.col("record_no")).alias("_nk_no")]
+    else:
+        group = [F.col(key)]
     packed = F.struct(*[F.col(c) for c in cols])
     rank = F.struct(*[F.col(c) for c in order])
-    keyed = (records.where(F.col(key).isNotNull())
-             .groupBy(key)
-             .agg(F.max_by(packed, rank).alias("_r"))
-             .select("_r.*"))
-    if not keep_null_keys:
-        return keyed
-    unkeyed = dedupe_issue_records(records.where(F.col(key).isNull()))
-    return keyed.unionByName(unkeyed)
+    return rows.groupBy(*group).agg(F.max_by(packed, rank).alias("_r")).select("_r.*")
 
 
 def merge_issue_versions(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaclock.operators.versions import latest_versions
-from slaclock.session import path_exists
+from slaclock.session import path_exists, shared_dir
 from slaclock.sources.exports import typed_export_records
 
 CURRENT_COLUMNS = ["id", "file_name", "record_no", "received_at", "issue_type", "status", "priority",
@@ -51,6 +51,7 @@ def pending_files(spark: SparkSession, docs: DataFrame, state: str) -> DataFrame
 
 def ingest_increment(spark: SparkSession, docs: DataFrame, state: str, max_files: int | None = None) -> DataFrame:
     """Process the not-yet-processed files (at most ``max_files`` of them, oldest first)."""
+    shared_dir(spark)  # the pending set is checkpointed below
     todo = pending_files(spark, docs, state)
     if max_files is not None:
         todo = todo.orderBy("received_at", "file_name").limit(max_files)

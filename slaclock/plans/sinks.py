@@ -40,12 +40,16 @@ def write_csv_report(report: DataFrame, path: str, order: list, columns: list[st
 def write_gold_partitioned(gold: DataFrame, path: str) -> DataFrame:
     """Write Gold partitioned by UTC month of resolution and report rows per month.
 
-    Rows are clustered by month before the write so each task writes few
-    partition folders.  The row counts are read back from the written table.
+    Rows are range-partitioned on (month, resolution time) before the write:
+    each task covers a narrow time range, so it writes into one or two month
+    folders, and a busy month is split over many tasks instead of one.  Files
+    come out sorted by resolution time, which keeps their min/max statistics
+    tight for time filters.  The row counts are read back from the table.
     """
     spark: SparkSession = gold.sparkSession
     staged = gold.withColumn("resolved_month", utc_month(F.col("resolved_at")))
-    (staged.repartition("resolved_month").write.mode("overwrite")
-     .partitionBy("resolved_month").parquet(path))
+    (staged.repartitionByRange("resolved_month", "resolved_at")
+     .sortWithinPartitions("resolved_month", "resolved_at")
+     .write.mode("overwrite").partitionBy("resolved_month").parquet(path))
     written = spark.read.parquet(path)
     return written.groupBy("resolved_month").agg(F.count(F.lit(1)).alias("row_count"))
