@@ -21,10 +21,13 @@ from slaclock.operators.sla import EXCLUDED_STATUS, build_silver, score
 from slaclock.schemas import EXPORT_RECORD_COLUMNS, ISSUE_RECORD, ISSUE_RECORD_COLUMNS, SILVER, SILVER_COLUMNS
 from slaclock.session import path_exists
 from slaclock.sources.exports import ingest_issue_exports, rejected_files, with_layout
-from slaclock.streaming.versions import DELTA, KEY_COLUMNS, VERSION_COLUMNS, gold_group_deltas, version_changes, with_issue_key
+from slaclock.streaming.versions import (
+    DELTA_COLUMNS, KEY_COLUMNS, VERSION_COLUMNS, contribution_history, version_changes, version_deltas, with_issue_key)
 
 VERSION_TAGS = [f"_v_{c}" for c in VERSION_COLUMNS]
-GROUP_LOG = T.StructType(DELTA.fields + [T.StructField("batch", T.IntegerType())])
+GROUP_LOG = T.StructType([T.StructField("grp", T.StringType())]
+                         + [T.StructField(c, T.LongType()) for c in DELTA_COLUMNS]
+                         + [T.StructField("batch", T.IntegerType())])
 
 
 def issue_record_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -129,41 +132,49 @@ def silver_table(spark: SparkSession, out: str) -> DataFrame:
 
 # -- live reports with retraction ------------------------------------------------------------
 
-def _scored_rows(records: DataFrame, clock: BusinessClock) -> DataFrame:
-    """Every flattened row of every record (a record without periods still gives one), scored.
+def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: str) -> DataFrame:
+    """One entry per work period of every arriving record, with its Gold contribution.
 
-    ``_pos`` numbers the rows of one record (period and assignee positions),
-    so copies of a record landed twice can be told apart from its rows.
+    A period expands to one Gold row per assignee element (at least one), so
+    its contribution is that count when the period is in Gold, else zero.  A
+    record without periods gives one empty marker entry, so that it still
+    supersedes the previous version.  ``arrival`` is the micro-batch time.
     """
-    flat = (records.select("*", F.posexplode_outer("timestamps").alias("_pi", "_p"))
-            .select("*", F.posexplode_outer("assignee").alias("_ai", "_a"))
-            .select("id", "issue_type", "status", "priority", *VERSION_COLUMNS,
-                    F.col("_p.created_at").alias("created_text"), F.col("_p.resolved_at").alias("resolved_text"),
-                    (F.coalesce(F.col("_pi"), F.lit(0)) * F.lit(1 << 20) + F.coalesce(F.col("_ai"), F.lit(0)))
-                    .alias("_pos")))
-    typed = (flat.withColumn("resolved_at", parse_utc_timestamp(F.col("resolved_text")))
-             .withColumn("created_at", parse_utc_timestamp(F.col("created_text"))))
+    pairs = records.select("*", F.posexplode_outer("timestamps").alias("_pi", "_p"))
+    typed = (pairs.withColumn("resolved_at", parse_utc_timestamp(F.col("_p.resolved_at")))
+             .withColumn("created_at", parse_utc_timestamp(F.col("_p.created_at"))))
     scored = score(typed, clock)
-    is_gold = F.col("resolved_at").isNotNull() & F.coalesce(F.col("status") != F.lit(EXCLUDED_STATUS), F.lit(False))
-    return scored.select("id", "issue_type", "priority", *VERSION_COLUMNS, "_pos", is_gold.alias("is_gold"),
-                         "sla_met", hundredths_of(F.col("resolution_hours")).alias("hh"))
+    assignees = F.greatest(F.coalesce(F.size("assignee"), F.lit(0)), F.lit(1)).cast("long")
+    in_gold = F.col("resolved_at").isNotNull() & F.coalesce(F.col("status") != F.lit(EXCLUDED_STATUS), F.lit(False))
+    w = F.when(in_gold, assignees).otherwise(F.lit(0).cast("long"))
+    zero = F.lit(0).cast("long")
+    entry = F.struct(
+        F.struct(*VERSION_COLUMNS).alias("v"), F.current_timestamp().alias("arrival"),
+        F.coalesce(F.col("_pi"), F.lit(-1)).alias("pos"), F.col(group_col).alias("grp"),
+        w.alias("r"), F.when(F.col("id").isNotNull(), w).otherwise(zero).alias("i"),
+        F.when(F.col("sla_met"), w).otherwise(zero).alias("m"),
+        F.when(~F.col("sla_met"), w).otherwise(zero).alias("f"),
+        (w * hundredths_of(F.col("resolution_hours"))).alias("h"))
+    return with_issue_key(scored).select(*KEY_COLUMNS, entry.alias("e"))
 
 
 def _live_aggregate(spark: SparkSession, source: str, clock: BusinessClock, out: str, group_col: str,
                     max_files: int | None) -> DataFrame:
-    deltas = gold_group_deltas(_scored_rows(issue_record_stream(spark, source, max_files), clock), group_col)
+    """Group totals over current Gold rows, maintained from per-batch version deltas."""
+    history = contribution_history(_contribution_entries(issue_record_stream(spark, source, max_files), clock,
+                                                         group_col))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("grp").agg(*[F.sum(c).alias(c) for c in ("rows", "ids", "met", "failed", "sum_h")])
-        previous = _read_log(spark, f"{out}/groups", GROUP_LOG)
-        previous = previous.where(F.col("batch") < batch_id)
+        deltas = version_deltas(batch)
+        previous = _read_log(spark, f"{out}/groups", GROUP_LOG).where(F.col("batch") < batch_id)
         last = previous.agg(F.max("batch")).first()[0]
-        base = previous.where(F.col("batch") == last).drop("batch") if last is not None else None
-        merged = summed if base is None else base.unionByName(summed).groupBy("grp").agg(
-            *[F.sum(c).alias(c) for c in ("rows", "ids", "met", "failed", "sum_h")])
+        merged = deltas
+        if last is not None:
+            base = previous.where(F.col("batch") == last).drop("batch")
+            merged = base.unionByName(deltas).groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
         merged.where(F.col("rows") != 0).write.mode("overwrite").parquet(_batch_path(f"{out}/groups", batch_id))
 
-    _run(deltas.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    _run(history.writeStream.foreachBatch(write), f"{out}/checkpoint", "update")
     return latest_groups(spark, out)
 
 

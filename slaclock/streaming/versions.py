@@ -1,32 +1,19 @@
 """Streaming version resolution: which arriving record becomes an issue's current version.
 
 Records are keyed by issue id; a record with a null id is its own key
-(source_file, record_no).  The state of a key is its current version tuple
-(exported_at, source_file, record_no) and, for live reports, the Gold
-contributions of that version.  A record replaces the state only when its
-version is greater, so late files are applied whenever they land, older
-versions arriving later change nothing, and repeats change nothing.  No
-watermark is used: the state is the current-issue table itself and must not
-forget issues (use the RocksDB state store provider at scale).
+(source_file, record_no).  A record becomes current only when its version
+(exported_at, source_file, record_no) is greater than the current one, so late
+files are applied whenever they land, older versions arriving later change
+nothing, and repeats change nothing.  All state lives in Spark's state store
+through native streaming aggregations.  No watermark is used: the state is the
+current-issue table itself and must not forget issues (use the RocksDB state
+store provider at scale).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The state functions run in Python workers; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY_COLUMNS = ["id", "_nk_file", "_nk_no"]
 VERSION_COLUMNS = ["exported_at", "source_file", "record_no"]
@@ -40,9 +27,6 @@ def with_issue_key(df: DataFrame) -> DataFrame:
 
 # -- version changes: native streaming aggregation ------------------------------------
 
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
 def version_changes(records: DataFrame) -> DataFrame:
     """Stream of current versions of the keys touched by each micro-batch.
 
@@ -59,74 +43,53 @@ def version_changes(records: DataFrame) -> DataFrame:
             .select("_r.*"))
 
 
-# -- Gold contributions: deltas per report group when a version is superseded -------------
-
-CONTRIB_STATE = T.StructType([
-    T.StructField("v_exported_ns", T.LongType()),
-    T.StructField("v_source_file", T.StringType()),
-    T.StructField("v_record_no", T.IntegerType()),
-    T.StructField("contrib", T.StringType()),
-])
-
-DELTA = T.StructType([
-    T.StructField("grp", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("ids", T.LongType()),
-    T.StructField("met", T.LongType()),
-    T.StructField("failed", T.LongType()),
-    T.StructField("sum_h", T.LongType()),
-])
-
-_NULL_GROUP = "\u0000null"
-DELTA_NAMES = [f.name for f in DELTA.fields]
-
-
-def _contrib_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    versions = list(zip(pdf["exported_at"].astype("int64").tolist(), pdf["source_file"].tolist(),
-                        pdf["record_no"].astype("int64").tolist()))
-    new = max(versions)
-    old_contrib = {}
-    if state.exists:
-        s = state.get
-        if new <= (s[0], s[1], s[2]):
-            return
-        old_contrib = json.loads(s[3])
-    new_contrib: dict[str, list[int]] = {}
-    seen = set()
-    for v, pos, gold, grp, ident, met, hh in zip(versions, pdf["_pos"].tolist(), pdf["is_gold"].tolist(),
-                                                pdf["grp"].tolist(), pdf["id"].tolist(), pdf["sla_met"].tolist(),
-                                                pdf["hh"].tolist()):
-        # rows of the winning version only, each position once (a record may have landed twice)
-        if v != new or not gold or pos in seen:
-            continue
-        seen.add(pos)
-        c = new_contrib.setdefault(_NULL_GROUP if grp is None else grp, [0, 0, 0, 0, 0])
-        c[0] += 1
-        c[1] += ident is not None
-        c[2] += bool(met)
-        c[3] += not bool(met)
-        c[4] += int(hh)
-    state.update((*new, json.dumps(new_contrib)))
-    deltas = []
-    for grp in set(old_contrib) | set(new_contrib):
-        d = [x - y for x, y in zip(new_contrib.get(grp, [0] * 5), old_contrib.get(grp, [0] * 5))]
-        if any(d):
-            deltas.append([None if grp == _NULL_GROUP else grp, *d])
-    if deltas:
-        yield pd.DataFrame(deltas, columns=DELTA_NAMES)
-
-
-def gold_group_deltas(scored_rows: DataFrame, group_col: str) -> DataFrame:
-    """Per arriving version: +contributions of its Gold rows and -those of the version it replaces.
-
-    ``scored_rows`` holds one row per flattened (assignee x period) of each
-    record, with a row per record even when it has no Silver row; columns:
-    id, version columns, ``_pos`` (row position within its record),
-    ``is_gold``, ``sla_met``, ``hh`` (hundredths) and the group column.
+# -- Gold contributions with retraction: native state, diffed per batch ---------------------
+
+CONTRIB_FIELDS = ["r", "i", "m", "f", "h"]  # rows, rows with id, met, failed, hundredths of hours
+
+
+def contribution_history(entries: DataFrame) -> DataFrame:
+    """Per issue key, every contribution entry seen so far (streaming, update mode).
+
+    ``entries`` holds one row per work period of every arriving record (a
+    record without periods gives one empty marker), with the key columns and a
+    struct ``e`` of (v: version, arrival: batch time, pos, grp, r, i, m, f, h).
+    The state of a key is its short history (versions x periods of one
+    issue), kept by Spark's state store.
+    """
+    return entries.groupBy(*KEY_COLUMNS).agg(F.collect_list("e").alias("hist"))
+
+
+DELTA_COLUMNS = ["rows", "ids", "met", "failed", "sum_h"]
+
+
+def version_deltas(history: DataFrame) -> DataFrame:
+    """Signed Gold contributions per group for keys whose current version changed in this batch.
+
+    ``history`` is one micro-batch of ``contribution_history``.  Entries of
+    this batch carry the newest arrival time; the version current before the
+    batch is the greatest among older entries.  The new version's entries are
+    added and the old version's subtracted; copies of a record landed twice
+    collapse with ``array_distinct``.  Runs on a static batch, JVM-side.
     """
-    rows = with_issue_key(scored_rows).withColumn("grp", F.col(group_col))
-    rows = rows.select(*KEY_COLUMNS, *VERSION_COLUMNS, "_pos", "grp", "is_gold", "sla_met", "hh")
-    return rows.groupBy(*KEY_COLUMNS).applyInPandasWithState(
-        _contrib_fn, DELTA, CONTRIB_STATE, "append", GroupStateTimeout.NoTimeout)
+    h = F.col("hist")
+    step = history.select(
+        "hist", F.array_max(F.transform(h, lambda e: e["arrival"])).alias("_now"),
+        F.array_max(F.transform(h, lambda e: e["v"])).alias("_vn"))
+    step = step.select("*", F.array_max(F.transform(
+        F.filter(h, lambda e: e["arrival"] < F.col("_now")), lambda e: e["v"])).alias("_vo"))
+    changed = step.where(F.col("_vo").isNull() | (F.col("_vn") > F.col("_vo")))
+
+    def entries_of(version, older_only):
+        def keep(e):
+            cond = e["v"] == version
+            return (cond & (e["arrival"] < F.col("_now"))) if older_only else cond
+        return F.array_distinct(F.transform(F.filter(h, keep), lambda e: F.struct(
+            e["pos"].alias("pos"), e["grp"].alias("grp"), *[e[c].alias(c) for c in CONTRIB_FIELDS])))
+
+    plus = changed.select(F.lit(1).alias("sign"), F.explode(entries_of(F.col("_vn"), False)).alias("x"))
+    minus = changed.where(F.col("_vo").isNotNull()).select(
+        F.lit(-1).alias("sign"), F.explode(entries_of(F.col("_vo"), True)).alias("x"))
+    signed = plus.unionByName(minus)
+    return signed.groupBy(F.col("x.grp").alias("grp")).agg(
+        *[F.sum(F.col("sign") * F.col(f"x.{c}")).alias(n) for c, n in zip(CONTRIB_FIELDS, DELTA_COLUMNS)])
