@@ -52,9 +52,7 @@ def describe_table(df: DataFrame) -> DataFrame:
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
                  F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
     if not numeric:
-        return flat.sparkSession.createDataFrame(
-            [], "column_name string, count bigint, mean double, stddev double, min double, "
-                "p25 double, p50 double, p75 double, max double")
+        return describe_text(flat)
     stats = flat.agg(*aggs)
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
                       F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"),
@@ -62,3 +60,23 @@ def describe_table(df: DataFrame) -> DataFrame:
                       F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"))
              for i, c in enumerate(numeric)]
     return stats.select(F.explode(F.array(*items)).alias("d")).select("d.*")
+
+
+def describe_text(df: DataFrame) -> DataFrame:
+    """For tables without numeric columns: per column, count, distinct values, the most
+    frequent value (ties go to the smallest) and its frequency.
+
+    Values are unpivoted to (column, value) pairs and counted per pair with a
+    partial aggregation, so no column's values are gathered in one place; the
+    top value is a ``max_by`` over the per-value counts.
+    """
+    cols = [c for c in df.columns if not isinstance(df.schema[c].dataType, (T.ArrayType, T.MapType, T.StructType))]
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                   F.col(f"`{c}`").cast("string").alias("value")) for c in cols]))
+                      .alias("p")).select("p.*").where(F.col("value").isNotNull())
+    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # the top value has the highest count; among equal counts, the smallest value
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
+        F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("top"),
+        F.max("n").alias("freq"))

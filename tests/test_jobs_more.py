@@ -142,3 +142,25 @@ def test_refresh_holiday_calendar_keeps_old_on_empty(spark, sf001, scratch):
     empty = feed.where("false")
     assert hol.refresh_holiday_calendar(empty, root, "BR", 2026).count() == n
     assert hol.refresh_holiday_calendar(empty, root, "BR", 1999).count() == 0
+
+
+def test_describe_text_columns(spark):
+    from slaclock.operators.profiling import describe_table
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), ("b", None), ("a", "y")], "s string, t string")
+    got = {r.column_name: (r["count"], r["unique"], r["top"], r["freq"]) for r in describe_table(df).collect()}
+    assert got == {"s": (4, 2, "a", 2), "t": (3, 2, "x", 2)}
+
+
+def test_describe_numeric_matches_pandas(spark, data_root):
+    from slaclock.operators.profiling import describe_table
+    path = os.path.join(data_root, "odd", "issue_records.parquet")
+    pdf = pd.read_parquet(path)
+    sp = pd.Series([f["story_points"] if f is not None else None for f in pdf["fields"]], dtype="float64")
+    got = {r.column_name: r for r in describe_table(spark.read.parquet(path)).collect()}
+    for name, series in (("record_no", pdf["record_no"].astype("float64")), ("fields.story_points", sp)):
+        d = series.describe()
+        r = got[name]
+        assert r["count"] == d["count"]
+        for ours, theirs in ((r.mean, d["mean"]), (r.stddev, d["std"]), (r.min, d["min"]), (r.p25, d["25%"]),
+                             (r.p50, d["50%"]), (r.p75, d["75%"]), (r.max, d["max"])):
+            assert ours == pytest.approx(theirs, rel=1e-9)
