@@ -46,3 +46,20 @@ def norm(rows):
             t.append(v)
         out.append(tuple(t))
     return sorted(out, key=lambda x: tuple((v is None, str(type(v)), repr(v)) for v in x))
+
+
+def day_walk_business_micros(start, end, holidays, open_hour=8, close_hour=18):
+    """Business microseconds between two naive UTC datetimes, exact (integer arithmetic)."""
+    if start is None or end is None or end <= start:
+        return 0
+    total = 0
+    one = dt.timedelta(microseconds=1)
+    day = start.date()
+    while day <= end.date():
+        if day.weekday() < 5 and day not in holidays:
+            lo = max(dt.datetime.combine(day, dt.time(open_hour)), start)
+            hi = min(dt.datetime.combine(day, dt.time(0)) + dt.timedelta(hours=close_hour), end)
+            if hi > lo:
+                total += (hi - lo) // one
+        day += dt.timedelta(days=1)
+    return total

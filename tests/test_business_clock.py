@@ -5,7 +5,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from slaclock.operators.calendar import BusinessClock
-from tests.helpers import day_walk_business_seconds
+from tests.helpers import day_walk_business_micros, day_walk_business_seconds
 
 # A 2026 holiday calendar: national, optional and state holidays, two on Sundays.
 HOLIDAYS_2026 = ["2026-01-01", "2026-02-16", "2026-02-17", "2026-04-03", "2026-04-05", "2026-04-21",
@@ -106,3 +106,20 @@ def test_due_at_inverts_clock(spark, clocks):
             assert day_walk_business_seconds(s, due, hol) == r["t"] * 3600
             # one second earlier the target is not yet reached
             assert day_walk_business_seconds(s, due - dt.timedelta(seconds=1), hol) < r["t"] * 3600
+
+
+def test_due_at_of_every_silver_row(spark, sf01):
+    from slaclock import jobs
+    feed = spark.read.parquet(f"{sf01}/holiday_feed.parquet")
+    hol = {r.holiday_date for r in jobs.holiday_dates(spark, sf01).collect()}
+    assert feed.count() > 0 and hol
+    rows = jobs.sla_due_at(spark, sf01).collect()
+    assert rows
+    for r in rows:
+        start = r.created_at.replace(tzinfo=None) if r.created_at.tzinfo else r.created_at
+        due = r.due_at.replace(tzinfo=None) if r.due_at.tzinfo else r.due_at
+        target = r.sla_expected_hours * 3_600_000_000
+        assert day_walk_business_micros(start, due, hol) == target
+        assert day_walk_business_micros(start, due - dt.timedelta(microseconds=1), hol) < target
+        resolved = r.resolved_at.replace(tzinfo=None) if r.resolved_at.tzinfo else r.resolved_at
+        assert r.resolved_by_due == (resolved <= due)
