@@ -9,7 +9,7 @@ one odd value never changes how the others are read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # date, hour:minute, seconds, fraction, offset; \z anchors at the very end.
@@ -62,3 +62,33 @@ def utc_date(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """``yyyy-MM`` of the UTC date of a timestamp."""
     return F.date_format(utc_date(ts), "yyyy-MM")
+
+
+def _normal_from_parts(parts: Column) -> Column:
+    hm, ss, frac, off = [F.element_at(parts, i) for i in (2, 3, 4, 5)]
+    return F.concat(
+        F.element_at(parts, 1), F.lit("T"),
+        F.when(hm == "", F.lit("00:00")).otherwise(hm), F.lit(":"),
+        F.when(ss == "", F.lit("00")).otherwise(ss), F.lit("."),
+        F.rpad(F.substring(frac, 1, 6), 6, "0"),
+        F.when(off.isin("", "Z"), F.lit("+00:00")).otherwise(off),
+    )
+
+
+def with_utc_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add parsed timestamps ``{output: text column}`` (same rules as ``parse_utc_timestamp``).
+
+    The regex split of each text is computed once, in its own projection, and
+    the timestamp is built from that result in the next one.  Written as one
+    expression, the split sits inside a conditional branch, which Spark's
+    common-subexpression elimination skips, so it would run once per part.
+    """
+    parts = {}
+    for out, src in columns.items():
+        text = F.col(src)
+        parts[out] = f"_parts_{out}"
+        df = df.withColumn(parts[out], F.when(text.rlike(ISO_TIMESTAMP), F.split(
+            F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5"), r"\|")))
+    for out in columns:
+        df = df.withColumn(out, F.try_to_timestamp(_normal_from_parts(F.col(parts[out])), F.lit(_NORMAL_FORM)))
+    return df.drop(*parts.values())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaclock.functions.rounding import hours_from_hundredths, hundredths_from_micros
-from slaclock.functions.timeparse import parse_utc_timestamp
+from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators import calendar as cal
 from slaclock.operators import reports as rep
 from slaclock.operators import sla, versions
@@ -81,10 +81,9 @@ def business_hours(spark: SparkSession, folder: str) -> DataFrame:
     records = versions.dedupe_issue_records(_records(spark, folder))
     pairs = records.select("source_file", "record_no",
                            F.posexplode("timestamps").alias("pair_no", "p"))
-    typed = pairs.select(
-        "source_file", "record_no", F.col("pair_no").cast("int"),
-        parse_utc_timestamp(F.col("p.created_at")).alias("start_at"),
-        parse_utc_timestamp(F.col("p.resolved_at")).alias("end_at"))
+    texts = pairs.select("source_file", "record_no", F.col("pair_no").cast("int"),
+                         F.col("p.created_at").alias("_ct"), F.col("p.resolved_at").alias("_rt"))
+    typed = with_utc_timestamps(texts, {"start_at": "_ct", "end_at": "_rt"})
     clocked = _clock(spark, folder).with_business_micros(typed, "start_at", "end_at", "_us")
     return clocked.select("source_file", "record_no", "pair_no", "start_at", "end_at",
                           hours_from_hundredths(hundredths_from_micros(F.col("_us"))).alias("business_hours"))
@@ -502,8 +501,8 @@ def _open_periods(current: DataFrame, projects: DataFrame) -> DataFrame:
     """Work periods of current issues that are still open (no valid resolution) and have a start."""
     from slaclock.operators import models
     flat = sla.flatten_periods(current.where(F.col("id").isNotNull()))
-    rows = (flat.withColumn("created_at", parse_utc_timestamp(F.col("created_text")))
-            .where(parse_utc_timestamp(F.col("resolved_text")).isNull() & F.col("created_at").isNotNull()))
+    rows = (with_utc_timestamps(flat, {"created_at": "created_text", "_resolved": "resolved_text"})
+            .where(F.col("_resolved").isNull() & F.col("created_at").isNotNull()).drop("_resolved"))
     return models.opening_features(rows.join(projects, on="id", how="left"))
 
 

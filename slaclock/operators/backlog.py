@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaclock.functions.rounding import hundredths_from_micros
-from slaclock.functions.timeparse import parse_utc_timestamp, utc_day_number
+from slaclock.functions.timeparse import utc_day_number, with_utc_timestamps
 from slaclock.operators.calendar import BusinessClock, business_day_frame
 from slaclock.operators.sla import flatten_periods, sla_target
 
@@ -28,9 +28,8 @@ def backlog_by_day(spark: SparkSession, current: DataFrame,
     lo, hi = (first - EPOCH).days, (last - EPOCH).days
     pairs = (current.where(F.col("id").isNotNull())
              .select("id", F.explode("timestamps").alias("p"))
-             .select("id", parse_utc_timestamp(F.col("p.created_at")).alias("c"),
-                     F.col("p.resolved_at").alias("rt"),
-                     parse_utc_timestamp(F.col("p.resolved_at")).alias("r"))
+             .select("id", F.col("p.created_at").alias("ct"), F.col("p.resolved_at").alias("rt")))
+    pairs = (with_utc_timestamps(pairs, {"c": "ct", "r": "rt"})
              .where(F.col("c").isNotNull() & (F.col("rt").isNull() | F.col("r").isNotNull()))
              .select("id", utc_day_number(F.col("c")).alias("cd"), utc_day_number(F.col("r")).alias("rd")))
     opened = pairs.where(F.col("cd").between(lo, hi)).groupBy(F.col("cd").alias("day")).agg(
@@ -63,8 +62,7 @@ def open_sla_breaches_as_of(current: DataFrame, clock: BusinessClock, as_of: dt.
                             targets: dict[str, int] | None = None) -> DataFrame:
     """Unresolved periods whose business time up to ``as_of`` exceeds their SLA target."""
     flat = flatten_periods(current)
-    rows = (flat.withColumn("created_at", parse_utc_timestamp(F.col("created_text")))
-            .withColumn("_r", parse_utc_timestamp(F.col("resolved_text")))
+    rows = (with_utc_timestamps(flat, {"created_at": "created_text", "_r": "resolved_text"})
             .where(F.col("_r").isNull() & F.col("created_at").isNotNull()
                    & (F.col("created_at") <= F.lit(as_of)))
             .withColumn("sla_expected_hours", sla_target(F.col("priority"), targets))

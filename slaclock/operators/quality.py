@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaclock.functions.rounding import percent
-from slaclock.functions.timeparse import parse_utc_timestamp
+from slaclock.functions.timeparse import parse_utc_timestamp, with_utc_timestamps
 from slaclock.operators.reports import SLA_PRIORITIES
 from slaclock.operators.sla import flatten_periods
 from slaclock.operators.versions import dedupe_issue_records
@@ -56,12 +56,11 @@ def silver_rejection_summary(current: DataFrame, silver_scored: DataFrame) -> Da
     ``current`` is the current-issue table; ``silver_scored`` the Silver rows
     built from it.  Both counts come out of single aggregations.
     """
-    flat = flatten_periods(current, keep_empty_periods=True)
+    flat = with_utc_timestamps(flatten_periods(current, keep_empty_periods=True), {"_r": "resolved_text"})
     f = flat.agg(
         F.count(F.lit(1)).alias("flattened"),
         F.count(F.when(F.col("resolved_text").isNull(), 1)).alias("no_resolved_at"),
-        F.count(F.when(F.col("resolved_text").isNotNull()
-                       & parse_utc_timestamp(F.col("resolved_text")).isNull(), 1)).alias("bad_resolved_at"))
+        F.count(F.when(F.col("resolved_text").isNotNull() & F.col("_r").isNull(), 1)).alias("bad_resolved_at"))
     s = silver_scored.agg(
         F.count(F.lit(1)).alias("silver_rows"),
         F.count(F.when(F.col("created_at").isNull(), 1)).alias("null_created_at"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slaclock.functions.rounding import (
     days_from_hundredths, hours_from_hundredths, hundredths_from_micros)
-from slaclock.functions.timeparse import parse_utc_timestamp
+from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators.calendar import BusinessClock
 from slaclock.schemas import SILVER_COLUMNS
 
@@ -85,10 +85,8 @@ def build_silver(current: DataFrame, clock: BusinessClock, targets: dict[str, in
     Columns named in ``carry`` follow the 13 Silver columns.
     """
     flat = flatten_periods(current, carry=carry)
-    typed = (flat
-             .withColumn("resolved_at", parse_utc_timestamp(F.col("resolved_text")))
+    typed = (with_utc_timestamps(flat, {"resolved_at": "resolved_text", "created_at": "created_text"})
              .where(F.col("resolved_at").isNotNull())
-             .withColumn("created_at", parse_utc_timestamp(F.col("created_text")))
              .drop("created_text", "resolved_text"))
     return score(typed, clock, targets, hours_per_day).select(*SILVER_COLUMNS, *carry)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slaclock.functions.rounding import hundredths_of, mean_hours, percent
-from slaclock.functions.timeparse import parse_utc_timestamp
+from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators.calendar import BusinessClock
 from slaclock.operators.sla import EXCLUDED_STATUS, build_silver, score
 from slaclock.schemas import EXPORT_RECORD_COLUMNS, ISSUE_RECORD, ISSUE_RECORD_COLUMNS, SILVER, SILVER_COLUMNS
@@ -141,8 +141,8 @@ def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: s
     supersedes the previous version.  ``arrival`` is the micro-batch time.
     """
     pairs = records.select("*", F.posexplode_outer("timestamps").alias("_pi", "_p"))
-    typed = (pairs.withColumn("resolved_at", parse_utc_timestamp(F.col("_p.resolved_at")))
-             .withColumn("created_at", parse_utc_timestamp(F.col("_p.created_at"))))
+    pairs = pairs.withColumn("_rt", F.col("_p.resolved_at")).withColumn("_ct", F.col("_p.created_at"))
+    typed = with_utc_timestamps(pairs, {"resolved_at": "_rt", "created_at": "_ct"})
     scored = score(typed, clock)
     assignees = F.greatest(F.coalesce(F.size("assignee"), F.lit(0)), F.lit(1)).cast("long")
     in_gold = F.col("resolved_at").isNotNull() & F.coalesce(F.col("status") != F.lit(EXCLUDED_STATUS), F.lit(False))
