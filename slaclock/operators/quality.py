@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaclock.functions.rounding import percent
-from slaclock.functions.timeparse import parse_utc_timestamp, with_utc_timestamps
+from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators.reports import SLA_PRIORITIES
 from slaclock.operators.sla import flatten_periods
 from slaclock.operators.versions import dedupe_issue_records
@@ -14,33 +14,33 @@ from slaclock.operators.versions import dedupe_issue_records
 REASONS = ("null_id", "no_timestamps", "bad_created_at", "bad_resolved_at", "reversed_period", "no_sla_target")
 
 
-def _bad_text(field: str):
-    def test(p):
-        text = p.getField(field)
-        return text.isNotNull() & parse_utc_timestamp(text).isNull()
-    return test
-
-
-def _reversed(p):
-    c = parse_utc_timestamp(p.getField("created_at"))
-    r = parse_utc_timestamp(p.getField("resolved_at"))
-    return F.coalesce(r < c, F.lit(False))
-
-
 def record_failures(records: DataFrame) -> DataFrame:
-    """One row per (distinct record, failed check); a null resolved_at is an open period, not a failure."""
-    rec = dedupe_issue_records(records)
-    ts = F.col("timestamps")
+    """One row per (distinct record, failed check); a null resolved_at is an open period, not a failure.
+
+    Periods are exploded and parsed once; their flags fold into the same
+    (source_file, record_no) aggregation that collapses copies of a record,
+    so the checks cost one shuffle, like de-duplication alone.
+    """
+    pairs = records.select("source_file", "record_no", "id", "priority",
+                           F.coalesce(F.size("timestamps"), F.lit(0)).alias("_n"),
+                           F.explode_outer("timestamps").alias("_p"))
+    pairs = pairs.withColumn("_ct", F.col("_p.created_at")).withColumn("_rt", F.col("_p.resolved_at"))
+    pairs = with_utc_timestamps(pairs, {"_c": "_ct", "_r": "_rt"})
+    per_record = pairs.groupBy("source_file", "record_no").agg(
+        F.first("id").alias("id"), F.first("priority").alias("priority"), F.max("_n").alias("_n"),
+        F.bool_or(F.col("_ct").isNotNull() & F.col("_c").isNull()).alias("_bad_c"),
+        F.bool_or(F.col("_rt").isNotNull() & F.col("_r").isNull()).alias("_bad_r"),
+        F.bool_or(F.coalesce(F.col("_r") < F.col("_c"), F.lit(False))).alias("_rev"))
     checks = {
         "null_id": F.col("id").isNull(),
-        "no_timestamps": F.coalesce(F.size(ts) <= 0, F.lit(True)),
-        "bad_created_at": F.coalesce(F.exists(ts, _bad_text("created_at")), F.lit(False)),
-        "bad_resolved_at": F.coalesce(F.exists(ts, _bad_text("resolved_at")), F.lit(False)),
-        "reversed_period": F.coalesce(F.exists(ts, _reversed), F.lit(False)),
+        "no_timestamps": F.col("_n") <= 0,
+        "bad_created_at": F.coalesce(F.col("_bad_c"), F.lit(False)),
+        "bad_resolved_at": F.coalesce(F.col("_bad_r"), F.lit(False)),
+        "reversed_period": F.coalesce(F.col("_rev"), F.lit(False)),
         "no_sla_target": ~F.coalesce(F.col("priority").isin(*SLA_PRIORITIES), F.lit(False)),
     }
     failed = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]), lambda x: x.isNotNull())
-    return rec.select("source_file", "record_no", "id", F.explode(failed).alias("reason"))
+    return per_record.select("source_file", "record_no", "id", F.explode(failed).alias("reason"))
 
 
 def passing_records(records: DataFrame) -> DataFrame:

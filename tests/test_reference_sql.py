@@ -16,8 +16,14 @@ def _tables(folder):
     return {t: os.path.join(folder, f"{t}.parquet") for t in ("issue_records", "holiday_feed", "export_docs")}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("name", sorted(SQL_BY_QUERY))
-def test_job_matches_sql(spark, sf01, name):
+def test_job_matches_sql(spark, folder, name):
+    sf01 = folder
     df = getattr(jobs, name)(spark, sf01)
     keys = NESTED_KEYS.get(name)
     if keys:
