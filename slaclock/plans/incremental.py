@@ -1,30 +1,46 @@
 """Incremental ingest of export files into a current-issue table keyed by id.
 
 State lives in one folder:
-  ``processed/``  log of processed files, one row per file, with the table version it went into
-  ``current/v=N``  versions of the current-issue table
-
-A run reads the log, takes the export files not in it (in received_at, then
-file_name order), types their records, merges them into the latest committed
-table version and writes version N+1; only then does it append its files to
-the log.  A run stopped before the log append leaves an orphan version that
-is never read, and its files are simply processed again: the merge keeps the
-greatest (received_at, file_name, record_no) per id, so it is idempotent and
-independent of how the files are split into runs.
+  ``processed/``          log of processed files, one row per file, with the version it went into
+  ``current/v=N/``        what run N wrote: the id buckets it touched (``bucket=B`` folders)
+  ``current/v=N/_buckets`` the list of buckets run N wrote
+
+The table is split into ``BUCKETS`` buckets by a hash of the id.  A run takes
+the export files not in the log (received_at, then file_name order), types
+their records, and rewrites only the buckets those records fall into: it
+reads each touched bucket's latest committed data, merges the new records in
+and writes version N+1 of those buckets.  Only then does it append its files
+to the log; that append is the commit.  A run stopped before it leaves an
+orphan version that is never read, and its files are processed again.  The
+merge keeps the greatest (received_at, file_name, record_no) per id, so it is
+idempotent and independent of how files are split into runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slaclock.operators.versions import latest_versions
+from slaclock.schemas import EXPORT_RECORD
 from slaclock.session import path_exists, shared_dir
 from slaclock.sources.exports import typed_export_records
 
 CURRENT_COLUMNS = ["id", "file_name", "record_no", "received_at", "issue_type", "status", "priority",
                    "assignee", "timestamps", "project"]
 ORDER = ["received_at", "file_name", "record_no"]
+BUCKETS = 64
+
+
+def _schema() -> T.StructType:
+    by_name = {f.name: f for f in EXPORT_RECORD.fields}
+    by_name["received_at"] = T.StructField("received_at", T.TimestampType())
+    return T.StructType([by_name[c] for c in CURRENT_COLUMNS])
+
+
+def _bucket(col: str = "id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
 def _log(spark: SparkSession, state: str) -> DataFrame | None:
@@ -33,15 +49,29 @@ def _log(spark: SparkSession, state: str) -> DataFrame | None:
 
 
 def committed_version(spark: SparkSession, state: str) -> int | None:
+    log = _log(spark, state)
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def _bucket_sources(spark: SparkSession, state: str) -> dict[int, str]:
+    """Folder holding the latest committed data of each bucket (at most BUCKETS entries)."""
     log = _log(spark, state)
     if log is None:
-        return None
-    return log.agg(F.max("version")).first()[0]
+        return {}
+    versions = [r[0] for r in log.select("version").distinct().collect()]
+    manifests = [f"{state}/current/v={v}/_buckets" for v in versions]
+    written = spark.read.schema("bucket int, version int").parquet(*manifests)
+    latest = written.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    return {r["bucket"]: f"{state}/current/v={r['version']}/bucket={r['bucket']}" for r in latest}
 
 
-def current_table(spark: SparkSession, state: str) -> DataFrame | None:
-    v = committed_version(spark, state)
-    return None if v is None else spark.read.parquet(f"{state}/current/v={v}")
+def current_table(spark: SparkSession, state: str, buckets: set[int] | None = None) -> DataFrame:
+    """The committed current-issue table (optionally only some buckets)."""
+    sources = _bucket_sources(spark, state)
+    paths = [p for b, p in sorted(sources.items()) if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], _schema())
+    return spark.read.schema(_schema()).parquet(*paths).select(*CURRENT_COLUMNS)
 
 
 def pending_files(spark: SparkSession, docs: DataFrame, state: str) -> DataFrame:
@@ -57,24 +87,20 @@ def ingest_increment(spark: SparkSession, docs: DataFrame, state: str, max_files
         todo = todo.orderBy("received_at", "file_name").limit(max_files)
     todo = todo.select("file_name", "received_at", "body").checkpoint()
     if todo.isEmpty():
-        current = current_table(spark, state)
-        return current if current is not None else spark.createDataFrame([], _schema(spark))
-    records = typed_export_records(todo).where(F.col("id").isNotNull()).select(*CURRENT_COLUMNS)
-    previous = current_table(spark, state)
+        return current_table(spark, state)
+    records = (typed_export_records(todo).where(F.col("id").isNotNull()).select(*CURRENT_COLUMNS)
+               .withColumn("bucket", _bucket()).checkpoint())
+    touched = {r[0] for r in records.select("bucket").distinct().collect()}
     version = (committed_version(spark, state) or 0) + 1
-    merged = latest_versions(records if previous is None else previous.unionByName(records), "id", ORDER,
-                             keep_null_keys=False)
-    path = f"{state}/current/v={version}"
-    merged.write.mode("overwrite").parquet(path)
+    previous = current_table(spark, state, touched).withColumn("bucket", _bucket())
+    merged = latest_versions(previous.unionByName(records), "id", ORDER, keep_null_keys=False)
+    out = f"{state}/current/v={version}"
+    # range partitions on (bucket, id): each task writes into few bucket folders, and a
+    # large bucket is split over several tasks
+    (merged.repartitionByRange("bucket", "id").write.mode("overwrite").partitionBy("bucket").parquet(out))
+    spark.createDataFrame([(b, version) for b in sorted(touched)], "bucket int, version int").write.mode(
+        "overwrite").parquet(f"{out}/_buckets")
     (todo.select("file_name", "received_at", F.lit(version).alias("version"),
                  F.current_timestamp().alias("processed_at"))
      .write.mode("append").parquet(f"{state}/processed"))
-    return spark.read.parquet(path)
-
-
-def _schema(spark: SparkSession):
-    from slaclock.schemas import EXPORT_RECORD
-    from pyspark.sql import types as T
-    by_name = {f.name: f for f in EXPORT_RECORD.fields}
-    by_name["received_at"] = T.StructField("received_at", T.TimestampType())
-    return T.StructType([by_name[c] for c in CURRENT_COLUMNS])
+    return current_table(spark, state)
