@@ -6,7 +6,7 @@ a hot analyst never gathers its raw values in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Quantile sketch accuracy: rank error is at most 1 / ACCURACY of the group size.
@@ -39,11 +39,10 @@ def approx_busiest_analysts(gold: DataFrame, share: float = 0.01) -> DataFrame:
     """Analysts holding at least ``share`` of the Gold rows that have an assignee.
 
     Row counts per analyst are combined map-side, so the shuffle carries one
-    row per analyst per task; the threshold is applied to that small table
-    (one row per analyst, gathered in one partition for the total).
+    row per analyst per task.  The total N is one scalar aggregate; the
+    threshold ``share * N`` is then a literal filter on the per-analyst counts.
     """
-    counts = gold.where(F.col("assignee_id").isNotNull()).groupBy("assignee_id").agg(
-        F.count(F.lit(1)).alias("estimated_rows"))
-    total = F.sum("estimated_rows").over(Window.partitionBy())
-    return (counts.withColumn("_n", total).where(F.col("estimated_rows") >= F.col("_n") * F.lit(share))
-            .select("assignee_id", "estimated_rows"))
+    rows = gold.where(F.col("assignee_id").isNotNull())
+    counts = rows.groupBy("assignee_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
+    total = rows.agg(F.count(F.lit(1))).first()[0]
+    return counts.where(F.col("estimated_rows") >= F.lit(total * share))

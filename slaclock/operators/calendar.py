@@ -230,7 +230,8 @@ def is_business_day(spark: SparkSession, holidays: DataFrame,
                     first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
     """Per date of [first, last]: weekday (0 = Monday), holiday flag, business-day flag."""
     days = business_day_frame(spark, first, last).withColumn("cal_date", F.date_from_unix_date("cal_day"))
-    hol = F.broadcast(holidays.select(F.col("holiday_date").alias("cal_date"), F.lit(True).alias("_h")))
+    # one row per holiday date: Spark broadcasts it when its size is under the join threshold
+    hol = holidays.select(F.col("holiday_date").alias("cal_date"), F.lit(True).alias("_h"))
     out = days.join(hol, on="cal_date", how="left")
     weekday = F.weekday("cal_date")
     is_hol = F.coalesce(F.col("_h"), F.lit(False))
