@@ -75,14 +75,54 @@ def stream_latest_issue_state(spark: SparkSession, source: str, out: str, max_fi
     return current_issue_table(spark, out)
 
 
+def _latest_snapshot(spark: SparkSession, out: str) -> tuple[int | None, str | None]:
+    root = f"{out}/snapshots"
+    if not path_exists(spark, root):
+        return None, None
+    marks = spark.read.schema("upto int").json(f"{root}/_committed")
+    upto = marks.agg(F.max("upto")).first()[0]
+    return upto, (None if upto is None else f"{root}/upto={upto}")
+
+
 def current_issue_table(spark: SparkSession, out: str) -> DataFrame:
-    """Read side of the streamed current-issue table: latest logged version per key."""
-    log = with_issue_key(_read_log(spark, f"{out}/changes", ISSUE_RECORD).select(*ISSUE_RECORD_COLUMNS))
+    """Read side of the streamed current-issue table: latest version per key.
+
+    Starts from the newest committed snapshot (see ``compact_current_issues``)
+    and the change batches after it.
+    """
+    upto, snapshot = _latest_snapshot(spark, out)
+    batch = T.StructField("batch", T.IntegerType())
+    log = _read_log(spark, f"{out}/changes", T.StructType(ISSUE_RECORD.fields + [batch]))
+    if upto is not None:
+        log = log.where(F.col("batch") > upto)
+    rows = log.select(*ISSUE_RECORD_COLUMNS)
+    if snapshot is not None:
+        rows = spark.read.schema(ISSUE_RECORD).parquet(snapshot).select(*ISSUE_RECORD_COLUMNS).unionByName(rows)
+    keyed = with_issue_key(rows)
     packed = F.struct(*[F.col(c) for c in ISSUE_RECORD_COLUMNS])
-    return (log.groupBy(*KEY_COLUMNS).agg(F.max_by(packed, F.struct(*VERSION_COLUMNS)).alias("_r"))
+    return (keyed.groupBy(*KEY_COLUMNS).agg(F.max_by(packed, F.struct(*VERSION_COLUMNS)).alias("_r"))
             .select("_r.*"))
 
 
+def compact_current_issues(spark: SparkSession, out: str) -> int | None:
+    """Fold the change log into a snapshot, so reads no longer scan every past batch.
+
+    The snapshot is written first and committed by appending its batch mark;
+    a compaction stopped before that leaves an unused folder.  Returns the last
+    batch folded in.
+    """
+    batch = T.StructField("batch", T.IntegerType())
+    log = _read_log(spark, f"{out}/changes", T.StructType(ISSUE_RECORD.fields + [batch]))
+    upto = log.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    current = current_issue_table(spark, out)
+    path = f"{out}/snapshots/upto={upto}"
+    current.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(int(upto),)], "upto int").write.mode("append").json(f"{out}/snapshots/_committed")
+    return upto
+
+
 # -- Silver ------------------------------------------------------------------------------
 
 def _tagged(records: DataFrame) -> DataFrame:

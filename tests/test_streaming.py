@@ -112,3 +112,21 @@ def test_ingest_exports(spark, sf001, tmp_path):
     want = exports.ingest_issue_exports(docs)
     assert norm(got.select("file_name", "record_no", "id", "priority").collect()) == \
         norm(want.select("file_name", "record_no", "id", "priority").collect())
+
+
+def test_compaction_keeps_the_current_table(spark, landed):
+    records, staged, root = landed
+    inbox, out = os.path.join(root, "inbox-compact"), os.path.join(root, "out-compact")
+    parts = sorted(os.listdir(staged))
+    _move(staged, inbox, parts[:4])
+    streams.stream_latest_issue_state(spark, inbox, out, 2)
+    streams.compact_current_issues(spark, out)
+    _move(staged, inbox, parts[4:])
+    got = streams.stream_latest_issue_state(spark, inbox, out, 2)
+    want = versions.merge_issue_versions(records)
+    assert norm(got.select("source_file", "record_no").collect()) == \
+        norm(want.select("source_file", "record_no").collect())
+    streams.compact_current_issues(spark, out)
+    again = streams.current_issue_table(spark, out)
+    assert norm(again.select("source_file", "record_no").collect()) == \
+        norm(want.select("source_file", "record_no").collect())
