@@ -153,21 +153,54 @@ _MARK = T.StructType([T.StructField("id", T.StringType()), T.StructField("_nk_fi
                       T.StructField("_v_source_file", T.StringType()), T.StructField("_v_record_no", T.IntegerType())])
 
 
+_BATCH = T.StructField("batch", T.IntegerType())
+_MARK_LOG = T.StructType(_MARK.fields + [_BATCH])
+_ROW_LOG = T.StructType(SILVER.fields + [f for f in _MARK.fields if f.name != "id"] + [_BATCH])
+
+
+def _silver_logs(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """Version marks and Silver rows: the newest committed snapshot plus later batches."""
+    marks = _read_log(spark, f"{out}/versions", _MARK_LOG)
+    rows = _read_log(spark, f"{out}/rows", _ROW_LOG)
+    root = f"{out}/snapshots"
+    if path_exists(spark, f"{root}/_committed"):
+        upto = spark.read.schema("upto int").json(f"{root}/_committed").agg(F.max("upto")).first()[0]
+        marks = spark.read.schema(_MARK_LOG).parquet(f"{root}/upto={upto}/versions").unionByName(
+            marks.where(F.col("batch") > upto))
+        rows = spark.read.schema(_ROW_LOG).parquet(f"{root}/upto={upto}/rows").unionByName(
+            rows.where(F.col("batch") > upto))
+    return marks, rows
+
+
+def _resolve_silver(marks: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    latest = (marks.groupBy(*KEY_COLUMNS).agg(F.max(F.struct(*VERSION_TAGS, "batch")).alias("_m"))
+              .select(*KEY_COLUMNS, *[F.col(f"_m.{t}").alias(t) for t in VERSION_TAGS + ["batch"]]))
+    on = KEY_COLUMNS + VERSION_TAGS + ["batch"]
+    cond = [rows[c].eqNullSafe(latest[c]) for c in on]
+    return latest, rows.join(latest, on=cond, how="left_semi")
+
+
 def silver_table(spark: SparkSession, out: str) -> DataFrame:
     """Read side of the streamed Silver table: the rows of each key's latest version.
 
     A version re-emitted by a later batch (an old record touched the key) is
     taken from its latest batch only, so its rows are never counted twice.
     """
-    batch = T.StructField("batch", T.IntegerType())
-    marks = _read_log(spark, f"{out}/versions", T.StructType(_MARK.fields + [batch]))
-    latest = (marks.groupBy(*KEY_COLUMNS).agg(F.max(F.struct(*VERSION_TAGS, "batch")).alias("_m"))
-              .select(*KEY_COLUMNS, *[F.col(f"_m.{t}").alias(t) for t in VERSION_TAGS + ["batch"]]))
-    row_schema = T.StructType(SILVER.fields + [f for f in _MARK.fields if f.name != "id"] + [batch])
-    rows = _read_log(spark, f"{out}/rows", row_schema)
-    on = KEY_COLUMNS + VERSION_TAGS + ["batch"]
-    cond = [rows[c].eqNullSafe(latest[c]) for c in on]
-    return rows.join(latest, on=cond, how="left_semi").select(*SILVER_COLUMNS)
+    marks, rows = _silver_logs(spark, out)
+    return _resolve_silver(marks, rows)[1].select(*SILVER_COLUMNS)
+
+
+def compact_silver(spark: SparkSession, out: str) -> int | None:
+    """Fold the Silver logs into a snapshot of the latest version marks and their rows."""
+    upto = _read_log(spark, f"{out}/versions", _MARK_LOG).agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    latest, rows = _resolve_silver(*_silver_logs(spark, out))
+    root = f"{out}/snapshots"
+    latest.write.mode("overwrite").parquet(f"{root}/upto={upto}/versions")
+    rows.write.mode("overwrite").parquet(f"{root}/upto={upto}/rows")
+    spark.createDataFrame([(int(upto),)], "upto int").write.mode("append").json(f"{root}/_committed")
+    return upto
 
 
 # -- live reports with retraction ------------------------------------------------------------

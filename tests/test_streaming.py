@@ -130,3 +130,18 @@ def test_compaction_keeps_the_current_table(spark, landed):
     again = streams.current_issue_table(spark, out)
     assert norm(again.select("source_file", "record_no").collect()) == \
         norm(want.select("source_file", "record_no").collect())
+
+
+def test_silver_compaction(spark, landed, clock):
+    records, staged, root = landed
+    inbox, out = os.path.join(root, "inbox-silver-compact"), os.path.join(root, "out-silver-compact")
+    parts = sorted(os.listdir(staged))
+    _move(staged, inbox, parts[:3])
+    streams.stream_silver_issues(spark, inbox, clock, out, 2)
+    streams.compact_silver(spark, out)
+    _move(staged, inbox, parts[3:])
+    got = streams.stream_silver_issues(spark, inbox, clock, out, 2)
+    want = sla.build_silver(versions.merge_issue_versions(records), clock)
+    assert norm(got.collect()) == norm(want.collect())
+    streams.compact_silver(spark, out)
+    assert norm(streams.silver_table(spark, out).collect()) == norm(want.collect())
