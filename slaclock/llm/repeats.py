@@ -205,8 +205,6 @@ def repeated_places(docs: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     for width in rule.splits:
         open_runs = texts.join(by_text(found.where("split")), ["doc", "tag"])
         found = compared(rule, open_runs.mapInArrow(split_runs(rule, width), RUNS))
-        if width > 1:
-            found = stored(found, "repeats")
         every = every.unionByName(found.where("repeated").select("doc", "tag", "place"))
     return texts, by_text(every)
 
