@@ -169,8 +169,9 @@ def split_runs(rule: Rule, width: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 begin = units.bounds[text[run]] + start[run] + nth
                 spans = Spans(units.codes, WORD_BASE)
                 path = spans(begin, begin + count + rule.window - 1)
-                at = begin - nth + off[run]
-                anchor = path if width == 1 else mix(spans(at, at + rule.kmer) + slot.astype(np.uint64))
+                # All windows that such a run can have cover these units, so runs that differ here share none.
+                core = begin - nth + off[run] - slot * width
+                anchor = path if width == 1 else mix(spans(core, core - width + 1 + rule.window) + slot.astype(np.uint64))
                 yield settled(rule, anchor, path, part.column("doc").to_numpy()[text[run]],
                               pack(place[run] >> 48, start[run] + nth, count, off[run] - nth))
     return task
