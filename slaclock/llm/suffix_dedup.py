@@ -36,7 +36,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty table. Input columns with the names of the added ones are replaced.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    rule = Rule("bytes", length, min(24, length), False, (16, 1))
+    rule = Rule("bytes", length, min(24, length), False, (min(16, length), 1))
     found = with_repeats(docs, rule)
     schema = StructType().add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add(
         "n_spans", "long").add("rest", found.schema["rest"].dataType)

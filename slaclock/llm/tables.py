@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,21 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def tokenizer_folder() -> str:
+    """Folder of the vocabulary files, as named by the environment variable ``TOKENIZER_DIR``."""
+    return os.environ["TOKENIZER_DIR"]
+
+
+def write_shared(spark: SparkSession, name: str, data: bytes) -> str:
+    """Write a small file to the folder that all executors share and return its path."""
+    path = f"{run_dir(spark, 'files')}/{name}"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path
