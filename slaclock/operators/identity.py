@@ -1,44 +1,25 @@
-"""Analyst identity groups: connected components of ids linked by shared emails.
-
-Min-label propagation over the (id, email) edge list: every email takes the
-smallest label of its ids, every id the smallest label of its emails, until
-nothing changes.  Each round is two joins and two aggregations over distinct
-edges; the lineage is cut with ``checkpoint()`` (in ``spark.checkpoint.dir``)
-so long chains do not grow the plan.  The driver only reads one count per
-round.
-"""
+"""Analyst identity groups: ids linked by shared emails, to the connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slaclock.session import shared_dir
+from slaclock.operators.components import connected_components
 
-MAX_ROUNDS = 100
 
+def analyst_identity_groups(records: DataFrame) -> DataFrame:
+    """(assignee_id, group_id, group_size) for every analyst id; the group is named by its least id.
 
-def analyst_identity_groups(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    shared_dir(records.sparkSession)  # checkpoints need the shared folder
-    el = records.select(F.explode("assignee").alias("a")).select(
-        F.col("a.id").alias("aid"), F.lower(F.trim(F.col("a.email"))).alias("email"))
-    el = el.where(F.col("aid").isNotNull())
-    ids = el.select("aid").distinct()
-    edges = el.where(F.col("email").isNotNull()).distinct().checkpoint()
-    labels = ids.select("aid", F.col("aid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        email_label = (edges.join(labels, "aid").groupBy("email").agg(F.min("label").alias("elabel")))
-        proposed = (edges.join(email_label, "email").groupBy("aid").agg(F.min("elabel").alias("cand")))
-        new = (labels.join(proposed, "aid", "left")
-               .select("aid", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                       (F.col("cand") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("aid", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+    Every id of an email is linked with the email's least id, which joins the same ids as all pairs would.
+    """
+    analysts = records.select(F.explode("assignee").alias("a")).select(
+        F.col("a.id").alias("aid"), F.lower(F.trim(F.col("a.email"))).alias("email")).where("aid is not null").distinct()
+    mailed = analysts.where("email is not null")
+    first = mailed.groupBy("email").agg(F.min("aid").alias("b"))
+    groups = connected_components(mailed.join(first, "email").select(F.col("aid").alias("a"), "b"))
+    ids = analysts.select("aid").distinct()
+    labels = ids.join(groups.withColumnRenamed("node", "aid"), "aid", "left").select(
+        "aid", F.coalesce("component", "aid").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("aid").alias("assignee_id"), F.col("label").alias("group_id"),
-                                              "group_size")
+    return labels.join(sizes, "label").select(F.col("aid").alias("assignee_id"), F.col("label").alias("group_id"), "group_size")
