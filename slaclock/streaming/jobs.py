@@ -77,24 +77,26 @@ def stream_latest_issue_state(spark: SparkSession, source: str, out: str, max_fi
 
 def _latest_snapshot(spark: SparkSession, out: str) -> tuple[int | None, str | None]:
     root = f"{out}/snapshots"
-    if not path_exists(spark, root):
+    if not path_exists(spark, f"{root}/_committed"):
         return None, None
     marks = spark.read.schema("upto int").json(f"{root}/_committed")
     upto = marks.agg(F.max("upto")).first()[0]
     return upto, (None if upto is None else f"{root}/upto={upto}")
 
 
-def current_issue_table(spark: SparkSession, out: str) -> DataFrame:
+def current_issue_table(spark: SparkSession, out: str, last: int | None = None) -> DataFrame:
     """Read side of the streamed current-issue table: latest version per key.
 
     Starts from the newest committed snapshot (see ``compact_current_issues``)
-    and the change batches after it.
+    and the change batches after it, up to batch ``last`` where given.
     """
     upto, snapshot = _latest_snapshot(spark, out)
     batch = T.StructField("batch", T.IntegerType())
     log = _read_log(spark, f"{out}/changes", T.StructType(ISSUE_RECORD.fields + [batch]))
     if upto is not None:
         log = log.where(F.col("batch") > upto)
+    if last is not None:
+        log = log.where(F.col("batch") <= last)
     rows = log.select(*ISSUE_RECORD_COLUMNS)
     if snapshot is not None:
         rows = spark.read.schema(ISSUE_RECORD).parquet(snapshot).select(*ISSUE_RECORD_COLUMNS).unionByName(rows)
@@ -116,7 +118,7 @@ def compact_current_issues(spark: SparkSession, out: str) -> int | None:
     upto = log.agg(F.max("batch")).first()[0]
     if upto is None:
         return None
-    current = current_issue_table(spark, out)
+    current = current_issue_table(spark, out, upto)  # a batch may land meanwhile
     path = f"{out}/snapshots/upto={upto}"
     current.write.mode("overwrite").parquet(path)
     spark.createDataFrame([(int(upto),)], "upto int").write.mode("append").json(f"{out}/snapshots/_committed")
@@ -138,10 +140,11 @@ def stream_silver_issues(spark: SparkSession, source: str, clock: BusinessClock,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = _tagged(batch).persist()
-        tagged.select("id", "_nk_file", "_nk_no", *VERSION_TAGS).write.mode("overwrite").parquet(
-            _batch_path(f"{out}/versions", batch_id))
+        # Readers and compaction go by the versions: writing them last publishes the batch as a whole.
         build_silver(tagged, clock, carry=carry).write.mode("overwrite").parquet(
             _batch_path(f"{out}/rows", batch_id))
+        tagged.select("id", "_nk_file", "_nk_no", *VERSION_TAGS).write.mode("overwrite").parquet(
+            _batch_path(f"{out}/versions", batch_id))
         tagged.unpersist()
 
     _run(changes.writeStream.foreachBatch(write), f"{out}/checkpoint", "update")
@@ -158,10 +161,12 @@ _MARK_LOG = T.StructType(_MARK.fields + [_BATCH])
 _ROW_LOG = T.StructType(SILVER.fields + [f for f in _MARK.fields if f.name != "id"] + [_BATCH])
 
 
-def _silver_logs(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """Version marks and Silver rows: the newest committed snapshot plus later batches."""
+def _silver_logs(spark: SparkSession, out: str, last: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Version marks and Silver rows: the newest committed snapshot plus later batches, up to ``last``."""
     marks = _read_log(spark, f"{out}/versions", _MARK_LOG)
     rows = _read_log(spark, f"{out}/rows", _ROW_LOG)
+    if last is not None:
+        marks, rows = marks.where(F.col("batch") <= last), rows.where(F.col("batch") <= last)
     root = f"{out}/snapshots"
     if path_exists(spark, f"{root}/_committed"):
         upto = spark.read.schema("upto int").json(f"{root}/_committed").agg(F.max("upto")).first()[0]
@@ -195,7 +200,7 @@ def compact_silver(spark: SparkSession, out: str) -> int | None:
     upto = _read_log(spark, f"{out}/versions", _MARK_LOG).agg(F.max("batch")).first()[0]
     if upto is None:
         return None
-    latest, rows = _resolve_silver(*_silver_logs(spark, out))
+    latest, rows = _resolve_silver(*_silver_logs(spark, out, upto))
     root = f"{out}/snapshots"
     latest.write.mode("overwrite").parquet(f"{root}/upto={upto}/versions")
     rows.write.mode("overwrite").parquet(f"{root}/upto={upto}/rows")
@@ -245,7 +250,8 @@ def _live_aggregate(spark: SparkSession, source: str, clock: BusinessClock, out:
         if last is not None:
             base = previous.where(F.col("batch") == last).drop("batch")
             merged = base.unionByName(deltas).groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
-        merged.where(F.col("rows") != 0).write.mode("overwrite").parquet(_batch_path(f"{out}/groups", batch_id))
+        # Groups that fell to zero stay in the log, so that a table without rows replaces the one before.
+        merged.write.mode("overwrite").parquet(_batch_path(f"{out}/groups", batch_id))
 
     _run(history.writeStream.foreachBatch(write), f"{out}/checkpoint", "update")
     return latest_groups(spark, out)
