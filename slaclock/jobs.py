@@ -1,7 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (``issue_records``, ``export_docs``, ``holiday_feed`` as Parquet) and
-returns a DataFrame.  Jobs that publish tables write them below the shared
-folder named by ``spark.checkpoint.dir`` (see ``slaclock.session``).
+returns a DataFrame.  Jobs that publish tables or keep state take a third argument,
+``out``: the place of their output.  A rerun with the same place replaces the
+table, or resumes from its state.  Without it they write to a fresh folder below
+the one named by ``spark.checkpoint.dir`` (see ``slaclock.session``).
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ from slaclock.operators import reports as rep
 from slaclock.operators import sla, versions
 from slaclock.plans import sinks
 from slaclock.schemas import ISSUE_RECORD_COLUMNS
-from slaclock.session import ensure_utc, read_table, run_dir
+from slaclock.session import ensure_utc, path_exists, read_table, run_dir
 from slaclock.sources import holidays as hol
 
 COUNTRY = "BR"
+#: Files that a stream takes into one micro-batch, so that a first run does not swallow the whole backlog.
+FILES_PER_BATCH = 1_000
 SILVER_INPUT = ["id", "issue_type", "status", "priority", "assignee", "timestamps",
                 "source_file", "record_no", "exported_at"]
 
@@ -105,10 +109,13 @@ def dedupe_issue_records(spark: SparkSession, folder: str) -> DataFrame:
     return versions.dedupe_issue_records(_records(spark, folder))
 
 
-def merge_issue_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the current-issue table (latest version per id)."""
-    current = versions.merge_issue_versions(_records(spark, folder))
-    return sinks.write_parquet(current, run_dir(spark, "current_issues"))
+def merge_issue_versions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the landed records into the current-issue table at ``out`` (latest version per id) and return it."""
+    records, fresh = _records(spark, folder), run_dir(spark, "current_issues")
+    if out is None or not path_exists(spark, out):
+        return sinks.write_parquet(versions.merge_issue_versions(records), out or fresh)
+    merged = versions.upsert_current(spark.read.parquet(out), records)
+    return sinks.write_parquet(sinks.write_parquet(merged, fresh), out)  # a table cannot be read and replaced at once
 
 
 def issue_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,31 +128,31 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- Silver, Gold, reports -------------------------------------------------------
 
-def build_silver_issues(spark: SparkSession, folder: str) -> DataFrame:
+def build_silver_issues(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the Silver table and return it."""
-    return sinks.write_parquet(silver_frame(spark, folder), run_dir(spark, "silver"))
+    return sinks.write_parquet(silver_frame(spark, folder), out or run_dir(spark, "silver"))
 
 
-def build_gold_issues(spark: SparkSession, folder: str) -> DataFrame:
+def build_gold_issues(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the Gold table, ordered by assignee and resolution time, and return it."""
     gold = sla.gold_order(gold_frame(spark, folder))
-    return sinks.write_parquet(gold, run_dir(spark, "gold"))
+    return sinks.write_parquet(gold, out or run_dir(spark, "gold"))
 
 
-def report_avg_sla_by_analyst(spark: SparkSession, folder: str) -> DataFrame:
+def report_avg_sla_by_analyst(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the per-analyst CSV report and return its rows."""
     report = rep.avg_sla_by_analyst(gold_frame(spark, folder)).cache()
     keys = ["assignee_id", "assignee_name"]
-    sinks.write_csv_report(report, run_dir(spark, "avg_sla_by_analyst"), _report_order(keys),
+    sinks.write_csv_report(report, out or run_dir(spark, "avg_sla_by_analyst"), _report_order(keys),
                            [*keys, "issues_quantity", "avg_sla_hours"])
     return rep.rank_report(report, keys)
 
 
-def report_avg_sla_by_issue_type(spark: SparkSession, folder: str) -> DataFrame:
+def report_avg_sla_by_issue_type(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the per-issue-type CSV report and return its rows."""
     report = rep.avg_sla_by_issue_type(gold_frame(spark, folder)).cache()
     keys = ["issue_type"]
-    sinks.write_csv_report(report, run_dir(spark, "avg_sla_by_issue_type"), _report_order(keys),
+    sinks.write_csv_report(report, out or run_dir(spark, "avg_sla_by_issue_type"), _report_order(keys),
                            [*keys, "issues_quantity", "avg_sla_hours"])
     return rep.rank_report(report, keys)
 
@@ -222,15 +229,41 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rep.preview_rows(silver_frame(spark, folder), 30)
 
 
+def _gold_with(spark: SparkSession, folder: str, **fields: str) -> DataFrame:
+    """Gold rows with further values of the current record they were flattened from, as name=expression."""
+    current = versions.latest_versions(_records(spark, folder).select(*SILVER_INPUT, "fields"))
+    current = current.withColumns({name: F.expr(value) for name, value in fields.items()}).drop("fields")
+    return sla.build_gold(sla.build_silver(current, _clock(spark, folder), carry=tuple(fields)))
+
+
 def compliance_by_project(spark: SparkSession, folder: str) -> DataFrame:
-    records = _records(spark, folder)
-    current = versions.latest_versions(records.select(*SILVER_INPUT, "fields"))
-    gold = sla.build_gold(sla.build_silver(current.drop("fields"), _clock(spark, folder)))
-    return rep.compliance_by_project(gold, current)
+    return rep.compliance_by_project(_gold_with(spark, folder, project="if(id is not null, fields.project, null)"))
+
+
+def sla_breach_by_reporter(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether some requesters' issues miss their target more often."""
+    return rep.sla_breach_by_reporter(_gold_with(spark, folder, reporter_id="fields.reporter.id"))
+
+
+def first_response_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How long reopened issues waited, in business hours: the cost of reopening."""
+    from slaclock.operators.backlog import reopening_gaps
+    return reopening_gaps(current_for_silver(_records(spark, folder)), _clock(spark, folder))
+
+
+def analyst_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most work periods each analyst had open at once."""
+    from slaclock.operators.backlog import analyst_peak_load as peak
+    return peak(current_for_silver(_records(spark, folder)))
+
+
+def holiday_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Years in which the clock counts holidays as business days, as the calendar lacks them."""
+    return cal.holiday_calendar_gaps(silver_frame(spark, folder), _feed(spark, folder), COUNTRY)
 
 
-def write_gold_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.write_gold_partitioned(gold_frame(spark, folder), run_dir(spark, "gold_by_month"))
+def write_gold_partitioned(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return sinks.write_gold_partitioned(gold_frame(spark, folder), out or run_dir(spark, "gold_by_month"))
 
 
 # -- holidays ----------------------------------------------------------------------
@@ -239,8 +272,8 @@ def holidays_for_year(spark: SparkSession, folder: str) -> DataFrame:
     return hol.holidays_for_year(_feed(spark, folder), COUNTRY, 2026)
 
 
-def refresh_holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return hol.refresh_holiday_calendar(_feed(spark, folder), run_dir(spark, "holiday_calendar"), COUNTRY, 2026)
+def refresh_holiday_calendar(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return hol.refresh_holiday_calendar(_feed(spark, folder), out or run_dir(spark, "holiday_calendar"), COUNTRY, 2026)
 
 
 # -- versions, quality ---------------------------------------------------------------
@@ -262,11 +295,11 @@ def analyst_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts(_records(spark, folder))
 
 
-def validate_issue_records(spark: SparkSession, folder: str) -> DataFrame:
+def validate_issue_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the quarantine (failing records with reasons) and the passing records; return the quarantine."""
     from slaclock.operators import quality
     records = _records(spark, folder)
-    out = run_dir(spark, "validation")
+    out = out or run_dir(spark, "validation")
     quarantine = sinks.write_parquet(quality.record_failures(records), f"{out}/quarantine")
     quality.passing_records(records).write.mode("overwrite").parquet(f"{out}/passed")
     return quarantine
@@ -355,10 +388,10 @@ def approx_busiest_analysts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- batch and export files -------------------------------------------------------------
 
-def run_sla_batch(spark: SparkSession, folder: str) -> DataFrame:
+def run_sla_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whole batch from landed records and the holiday feed; returns Gold."""
     from slaclock.plans.batch import run_sla_batch as run
-    return run(spark, _records(spark, folder), _feed(spark, folder), run_dir(spark, "sla_batch"))
+    return run(spark, _records(spark, folder), _feed(spark, folder), out or run_dir(spark, "sla_batch"))
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,22 +404,22 @@ def classify_export_layout(spark: SparkSession, folder: str) -> DataFrame:
     return exports.classify_export_layout(_docs(spark, folder))
 
 
-def ingest_issue_exports(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_issue_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed records of every export file; unreadable files are written to a rejected list."""
     from slaclock.sources import exports
     classified = exports.with_layout(_docs(spark, folder)).persist()
-    out = run_dir(spark, "ingest_exports")
+    out = out or run_dir(spark, "ingest_exports")
     exports.rejected_files(classified).write.mode("overwrite").parquet(f"{out}/rejected")
     records = sinks.write_parquet(exports.ingest_issue_exports(classified), f"{out}/records")
     classified.unpersist()
     return records
 
 
-def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+def land_raw_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the Bronze landing table (one JSON text per record) and the rejected files."""
     from slaclock.sources import exports
     classified = exports.with_layout(_docs(spark, folder)).persist()
-    out = run_dir(spark, "bronze")
+    out = out or run_dir(spark, "bronze")
     exports.rejected_files(classified).write.mode("overwrite").parquet(f"{out}/rejected")
     landed = sinks.write_parquet(exports.land_raw_exports(classified), f"{out}/records")
     classified.unpersist()
@@ -403,11 +436,11 @@ def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
     return exports.scan_json_array(_docs(spark, folder))
 
 
-def scan_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+def scan_ndjson(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Explicit NDJSON reader; files with a malformed line are written to a rejected list."""
     from slaclock.sources import exports
     docs = _docs(spark, folder)
-    exports.scan_ndjson_rejected(docs).write.mode("overwrite").parquet(run_dir(spark, "ndjson_rejected"))
+    exports.scan_ndjson_rejected(docs).write.mode("overwrite").parquet(out or run_dir(spark, "ndjson_rejected"))
     return exports.scan_ndjson(docs)
 
 
@@ -416,58 +449,58 @@ def export_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_schema_drift(_docs(spark, folder))
 
 
-def incremental_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_ingest_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One incremental run over the export files into a fresh state folder."""
     from slaclock.plans.incremental import ingest_increment
-    return ingest_increment(spark, _docs(spark, folder), run_dir(spark, "incremental_ingest"))
+    return ingest_increment(spark, _docs(spark, folder), out or run_dir(spark, "incremental_ingest"))
 
 
 # -- streams -------------------------------------------------------------------------------
 
-def stream_latest_issue_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_issue_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
-    return streams.stream_latest_issue_state(spark, table_glob(folder, "issue_records"), run_dir(spark, "stream_current"))
+    return streams.stream_latest_issue_state(spark, table_glob(folder, "issue_records"), out or run_dir(spark, "stream_current"), FILES_PER_BATCH)
 
 
-def stream_silver_issues(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silver_issues(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
     return streams.stream_silver_issues(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
-                                        run_dir(spark, "stream_silver"))
+                                        out or run_dir(spark, "stream_silver"), FILES_PER_BATCH)
 
 
-def stream_compliance_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+def stream_compliance_by_priority(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
     return streams.stream_compliance_by_priority(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
-                                                 run_dir(spark, "stream_compliance"))
+                                                 out or run_dir(spark, "stream_compliance"), FILES_PER_BATCH)
 
 
-def stream_avg_sla_by_issue_type(spark: SparkSession, folder: str) -> DataFrame:
+def stream_avg_sla_by_issue_type(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
     return streams.stream_avg_sla_by_issue_type(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
-                                                run_dir(spark, "stream_type_report"))
+                                                out or run_dir(spark, "stream_type_report"), FILES_PER_BATCH)
 
 
-def stream_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_breach_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
     return streams.stream_breach_alerts(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
-                                        run_dir(spark, "stream_alerts"))
+                                        out or run_dir(spark, "stream_alerts"), FILES_PER_BATCH)
 
 
-def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams
     ensure_utc(spark)
-    return streams.stream_ingest_exports(spark, table_glob(folder, "export_docs"), run_dir(spark, "stream_exports"))
+    return streams.stream_ingest_exports(spark, table_glob(folder, "export_docs"), out or run_dir(spark, "stream_exports"), FILES_PER_BATCH)
 
 
 # -- models ----------------------------------------------------------------------------------
@@ -483,12 +516,12 @@ def _model_inputs(spark: SparkSession, folder: str):
     return rows, current, projects
 
 
-def sla_breach_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def sla_breach_classifier(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fit on non-holdout Gold rows, save the model, score open periods; return holdout probabilities."""
     from slaclock.operators import models
     rows, current, projects = _model_inputs(spark, folder)
     model = models.fit_breach_classifier(rows.where(~models.is_holdout()))
-    out = run_dir(spark, "breach_classifier")
+    out = out or run_dir(spark, "breach_classifier")
     model.write().overwrite().save(f"{out}/model")
     open_rows = _open_periods(current.drop("fields"), projects)
     models.breach_probability(model, open_rows).select(*models.OUTPUT, "breach_probability").write.mode(
@@ -506,12 +539,12 @@ def _open_periods(current: DataFrame, projects: DataFrame) -> DataFrame:
     return models.opening_features(rows.join(projects, on="id", how="left"))
 
 
-def resolution_hours_regressor(spark: SparkSession, folder: str) -> DataFrame:
+def resolution_hours_regressor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fit the conditional-median model on non-holdout rows, save it; return holdout predictions."""
     from slaclock.operators import models
     rows, _, _ = _model_inputs(spark, folder)
     model = models.CellMedianRegressor().fit(rows.where(~models.is_holdout()))
-    out = run_dir(spark, "hours_regressor")
+    out = out or run_dir(spark, "hours_regressor")
     model.save(f"{out}/model")
     predicted = model.predict(rows.where(models.is_holdout()))
     return sinks.write_parquet(predicted.select(*models.OUTPUT, "predicted_hours"), f"{out}/holdout_predictions")

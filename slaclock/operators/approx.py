@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slaclock.plans.sinks import write_parquet
+from slaclock.session import run_dir
+
 # Quantile sketch accuracy: rank error is at most 1 / ACCURACY of the group size.
 ACCURACY = 10_000
 # HLL sketch size (log2 of buckets): relative standard error about 1.04 / 2**(LG_K/2) = 0.8%.
@@ -39,10 +42,11 @@ def approx_busiest_analysts(gold: DataFrame, share: float = 0.01) -> DataFrame:
     """Analysts holding at least ``share`` of the Gold rows that have an assignee.
 
     Row counts per analyst are combined map-side, so the shuffle carries one
-    row per analyst per task.  The total N is one scalar aggregate; the
-    threshold ``share * N`` is then a literal filter on the per-analyst counts.
+    row per analyst per task.  The counts are stored, so that their total N
+    needs no second pass over the Gold rows.
     """
     rows = gold.where(F.col("assignee_id").isNotNull())
     counts = rows.groupBy("assignee_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = rows.agg(F.count(F.lit(1))).first()[0]
+    counts = write_parquet(counts, run_dir(gold.sparkSession, "analyst_counts"))
+    total = counts.agg(F.sum("estimated_rows")).first()[0] or 0
     return counts.where(F.col("estimated_rows") >= F.lit(total * share))

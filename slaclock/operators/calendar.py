@@ -31,8 +31,6 @@ log = logging.getLogger(__name__)
 EPOCH_MONDAY = 4  # 1970-01-05, a Monday, as days since 1970-01-01
 # Holiday lists are tiny; a calendar longer than this is joined without broadcast.
 BROADCAST_MAX_DAYS = 200_000
-# Weekday holidays are collected to build the calendar; refuse absurd feeds.
-MAX_HOLIDAYS = 100_000
 
 
 def holiday_dates(feed: DataFrame, country: str = "BR") -> DataFrame:
@@ -83,25 +81,24 @@ class BusinessClock:
         self.window_hours = self.window_us // HOUR_US
         days: list[int] = []
         if holidays is not None:
-            got = (holidays.where("is_weekday")
-                   .select(F.unix_date("holiday_date").alias("d")).distinct()
-                   .limit(MAX_HOLIDAYS + 1).collect())
-            if len(got) > MAX_HOLIDAYS:
-                raise ValueError(f"more than {MAX_HOLIDAYS} weekday holidays")
-            days = sorted(r["d"] for r in got)
+            # Distinct dates: at most one row per day of the calendar.
+            days = sorted(r["d"] for r in holidays.where("is_weekday").select(
+                F.unix_date("holiday_date").alias("d")).distinct().collect())
         self.holiday_days = days
         if days:
             self.first_day, self.last_day = days[0], days[-1]
             self.total = len(days)
             span = self.last_day + 2 - self.first_day
             self.broadcast = span <= BROADCAST_MAX_DAYS
-            arr = F.array(*[F.lit(d) for d in days])
-            # One row per day of [first holiday, last holiday + 1].
-            self.calendar = spark.range(self.first_day, self.last_day + 2).select(
-                F.col("id").cast("int").alias("cal_day"),
-                F.size(F.filter(arr, lambda h: h < F.col("id"))).alias("hol_before"),
-                F.array_contains(arr, F.col("id").cast("int")).alias("is_hol"),
-            )
+            # One row per day of [first holiday, last holiday + 1]: those after each holiday, up to the next.
+            edges = [*days, self.last_day + 1]
+            stretches = [(d, nxt, n) for n, (d, nxt) in enumerate(zip(edges, edges[1:]))]
+            rows = spark.createDataFrame(stretches, "holiday int, next int, before int").select(
+                "holiday", "before", F.explode(F.expr("sequence(holiday, next - 1)")).alias("cal_day"))
+            last = spark.range(self.last_day + 1, self.last_day + 2).select(
+                F.col("id").cast("int").alias("cal_day"), F.lit(self.total).alias("hol_before"), F.lit(False).alias("is_hol"))
+            self.calendar = rows.select("cal_day", (F.col("before") + (F.col("cal_day") > F.col("holiday")).cast("int")).alias("hol_before"),
+                                        (F.col("cal_day") == F.col("holiday")).alias("is_hol")).unionByName(last)
         else:
             self.total = 0
             self.calendar = None
@@ -261,3 +258,22 @@ def business_calendar(spark: SparkSession, clock: BusinessClock,
         before.alias("business_days_before"),
         (before.cast("long") * F.lit(clock.window_hours)).alias("business_hours_before"),
     )
+
+
+def holiday_calendar_gaps(silver: DataFrame, feed: DataFrame, country: str = "BR") -> DataFrame:
+    """Per country and year that work periods cover: its holidays in the feed, and whether there are none.
+
+    In a year without any, the clock counts holidays as business days.  ``country`` is listed even if the feed lacks
+    it; a country with an unreadable date has no holidays, as for the clock.
+    """
+    spans = silver.where("created_at < resolved_at").select(
+        F.explode(F.sequence(F.year("created_at"), F.year("resolved_at"))).alias("year"))
+    years = spans.groupBy("year").agg(F.count(F.lit(1)).alias("silver_rows"))
+    # Countries are few: the ISO codes of the feed.
+    codes = {r[0] for r in feed.where("countryCode is not null").select("countryCode").distinct().collect()} | {country}
+    parsed = feed.select(F.col("countryCode").alias("country"), F.expr("try_to_date(date, 'yyyy-M-d')").alias("d"))
+    good = parsed.groupBy("country").agg(F.max(F.col("d").isNull()).alias("bad")).where("not bad").select("country")
+    held = parsed.join(good, "country").groupBy("country", F.year("d").alias("year")).agg(F.count_distinct("d").alias("n"))
+    covered = years.select("year", "silver_rows", F.explode(F.lit(sorted(codes))).alias("country"))
+    return covered.join(held, ["country", "year"], "left").select(
+        "country", "year", F.coalesce("n", F.lit(0)).cast("long").alias("holidays"), F.col("n").isNull().alias("is_gap"), "silver_rows")

@@ -272,21 +272,25 @@ def issue_fanout_counts(silver: DataFrame) -> DataFrame:
                  (F.sum("_h") / F.lit(100.0)).alias("total_resolution_hours")))
 
 
-def compliance_by_project(gold: DataFrame, current: DataFrame) -> DataFrame:
-    """Compliance and mean hours per project of each issue's current record.
-
-    The project lookup has one row per issue id and is joined on id; AQE
-    splits skewed partitions of the join if one id dominates.
-    """
-    projects = current.where(F.col("id").isNotNull()).select("id", F.col("fields.project").alias("project"))
-    rows = gold.join(projects, on="id", how="left").withColumn("_h", _h())
-    g = (rows.groupBy("project")
-         .agg(F.count(F.lit(1)).alias("rows"), _count_if(F.col("sla_met")).alias("met"),
-              F.sum("_h").alias("_sum")))
+def compliance_by_project(gold: DataFrame) -> DataFrame:
+    """Compliance and mean hours per project; ``gold`` carries each row's ``project``."""
+    g = _compliance_by(gold, "project")
     return g.select("project", "rows", "met", percent(F.col("met"), F.col("rows")).alias("compliance_pct"),
                     mean_hours(F.col("_sum"), F.col("rows")).alias("avg_hours"))
 
 
+def sla_breach_by_reporter(gold: DataFrame) -> DataFrame:
+    """Compliance and mean hours per reporter; ``gold`` carries each row's ``reporter_id``, null for unknown ones."""
+    g = _compliance_by(gold, "reporter_id")
+    return g.select("reporter_id", "rows", "met", (F.col("rows") - F.col("met")).alias("failed"),
+                    percent(F.col("met"), F.col("rows")).alias("compliance_pct"), mean_hours(F.col("_sum"), F.col("rows")).alias("avg_hours"))
+
+
+def _compliance_by(gold: DataFrame, key: str) -> DataFrame:
+    return gold.withColumn("_h", _h()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), _count_if(F.col("sla_met")).alias("met"), F.sum("_h").alias("_sum"))
+
+
 def preview_rows(silver: DataFrame, n: int = 30) -> DataFrame:
     """First n rows of the Silver SLA view in a fixed order (a preview: the limit is the feature)."""
     from slaclock.schemas import SILVER_COLUMNS
