@@ -40,30 +40,31 @@ def call_depths(calls: DataFrame) -> DataFrame:
 
 
 def argument_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """(conv_id, turn, call_id, errors): what is wrong with each call's arguments, sorted; only calls with errors.
+    """``calls`` with ``errors``: what is wrong with each call's arguments, sorted; empty if nothing is.
 
     ``tools`` has a row per parameter: name, parameter (null for a tool without any), type (a key of ``JSON_TYPES``), required.
+    The parameters of one tool are gathered in one row, so a call is checked where it stands.
     """
-    key = ["conv_id", "turn", "call_id", "name"]
-    parsed = calls.select(*key, F.try_parse_json("arguments").alias("args"))
-    kind = F.schema_of_variant("args")
-    broken = parsed.where(F.col("args").isNull() | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False))).select(
-        *key, F.lit("arguments are not a JSON object").alias("error"))
-    names = tools.select("name").distinct()
-    unknown = parsed.join(names, "name", "left_anti").select(*key, F.lit("unknown tool").alias("error"))
-    given = calls.select(*key, "arguments", F.explode(F.json_object_keys("arguments")).alias("parameter")).distinct()
-    value = F.expr("schema_of_variant(try_variant_get(try_parse_json(arguments), concat('$[\"', parameter, '\"]'), 'variant'))")
-    given = given.withColumn("found", value)
-    wanted = tools.where("parameter is not null").select("name", "parameter", "type", "required")
+    schema = tools.where("name is not null").groupBy("name").agg(F.collect_set(
+        F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type", "required"))).alias("wanted"))
+    args = F.try_parse_json("arguments")
+    is_object = F.coalesce(F.schema_of_variant(args).startswith("OBJECT"), F.lit(False))
+    parsed = calls.withColumn("given", F.when(is_object, F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')")))
     allowed = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
-    wrong = given.join(names, "name").join(wanted, ["name", "parameter"], "left").select(*key, F.when(
-        F.col("type").isNull(), F.concat(F.lit("unexpected "), "parameter")).when(
-        ~F.rlike("found", F.concat(F.lit("^("), F.element_at(allowed, F.col("type")), F.lit(")$"))),
-        F.concat("parameter", F.lit(" is not of type "), "type")).alias("error"))
-    needed = parsed.where("args is not null").join(wanted.where("required"), "name").join(given.select(*key, "parameter"), [*key, "parameter"], "left_anti")
-    missing = needed.select(*key, F.concat(F.lit("missing "), "parameter").alias("error"))
-    errors = broken.unionByName(unknown).unionByName(wrong).unionByName(missing).where("error is not null")
-    return errors.groupBy(*key[:3]).agg(F.array_sort(F.collect_set("error")).alias("errors"))
+
+    def wrong(p):
+        found = F.schema_of_variant(F.element_at("given", p["parameter"]))
+        fits = F.rlike(found, F.concat(F.lit("^("), F.element_at(allowed, p["type"]), F.lit(")$")))
+        return F.when(~F.array_contains(F.map_keys("given"), p["parameter"]), F.when(p["required"], F.concat(F.lit("missing "), p["parameter"]))).when(
+            ~fits, F.concat(p["parameter"], F.lit(" is not of type "), p["type"]))
+
+    unexpected = F.transform(F.array_except(F.map_keys("given"), F.col("wanted.parameter")), lambda k: F.concat(F.lit("unexpected "), k))
+    errors = F.concat(
+        F.when(F.col("given").isNull(), F.array(F.lit("arguments are not a JSON object"))).otherwise(F.array()),
+        F.when(F.col("wanted").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.array()),
+        F.coalesce(F.transform("wanted", wrong), F.array()), F.coalesce(unexpected, F.array()))
+    return parsed.join(schema, "name", "left").withColumn(
+        "errors", F.array_sort(F.array_distinct(F.array_compact(errors)))).select(*calls.columns, "errors")
 
 
 def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     conversation are in order by depth, turn, call_id and role. ``message`` is JSON with sorted keys and no white space.
 
     status: ``ok``; ``invalid`` (see errors); ``unanswered`` (a call without result); ``orphan`` (a result without call);
-    ``cycle`` (a call that needs its own result; depth is null). A null identifier matches nothing. Of rows that repeat an identifier, the
+    ``cycle`` (a call that needs its own result; depth is null). A null identifier matches nothing, so
+    such a call stays unanswered, its arguments unchecked. Of rows that repeat an identifier, the
     first call by turn and the least content count. Empty tables give an empty table.
     """
     first = Window.partitionBy("conv_id", "call_id").orderBy("turn", "name", "arguments", "uses")
@@ -82,12 +84,11 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     unique = stored(named.withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("nth").unionByName(
         calls.where("conv_id is null or call_id is null").select(*named.columns)), "calls")
     answers = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    errors = argument_errors(unique, tools).select("conv_id", "call_id", "errors")
-    checked = unique.join(errors, ["conv_id", "call_id"], "left")
+    checked = argument_errors(unique, tools).withColumn("errors", F.when(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(), F.col("errors")))
     linked = checked.join(call_depths(unique), ["conv_id", "call_id"], "left").join(answers, ["conv_id", "call_id"], "full")
     is_call = F.col("name").isNotNull() | F.col("arguments").isNotNull() | F.col("turn").isNotNull()
     status = F.when(~is_call, "orphan").when(F.col("depth").isNull() & F.col("call_id").isNotNull(), "cycle").when(
-        F.col("errors").isNotNull(), "invalid").when(F.col("answered").isNull(), "unanswered").otherwise("ok")
+        F.size("errors") > 0, "invalid").when(F.col("answered").isNull(), "unanswered").otherwise("ok")
     # Variants keep the keys of an object sorted; the other keys are listed in order here.
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct(F.col("arguments").alias("text"))))
     quoted = lambda c: F.regexp_extract(F.to_json(F.struct(F.coalesce(c, F.lit("")).alias("v"))), '(?s)^\\{"v":(.*)\\}$', 1)
