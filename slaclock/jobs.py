@@ -342,6 +342,25 @@ def open_sla_breaches_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return breaches(current_for_silver(_records(spark, folder)), _clock(spark, folder), AS_OF_OPEN)
 
 
+def monthly_sla_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How late files and reopened issues changed each month's published compliance."""
+    from slaclock.operators import restatement
+    return restatement.monthly_sla_restatement(_records(spark, folder).select(*SILVER_INPUT, "ingested_at"), _clock(spark, folder))
+
+
+def issue_history_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the table of the states that every issue went through and return it."""
+    from slaclock.operators import restatement
+    return sinks.write_parquet(restatement.issue_history(_records(spark, folder)), out or run_dir(spark, "issue_history"))
+
+
+def sla_clock_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts that change with a clock in Brazilian local time that skips national public holidays only."""
+    from slaclock.operators import restatement
+    clock = cal.BusinessClock(spark, restatement.national_holidays(_feed(spark, folder), COUNTRY))
+    return restatement.sla_clock_what_if(gold_frame(spark, folder), clock)
+
+
 def backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     from slaclock.operators.backlog import backlog_by_day as backlog
     return backlog(spark, current_for_silver(_records(spark, folder)))
@@ -399,6 +418,12 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_docs")
 
 
+def run_sla_from_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole batch from raw export files and the holiday feed; returns Gold."""
+    from slaclock.plans.batch import run_sla_from_exports as run
+    return run(spark, _docs(spark, folder), _feed(spark, folder), out or run_dir(spark, "sla_from_exports"))
+
+
 def classify_export_layout(spark: SparkSession, folder: str) -> DataFrame:
     from slaclock.sources import exports
     return exports.classify_export_layout(_docs(spark, folder))

@@ -19,6 +19,8 @@ from slaclock.operators import reports as rep
 from slaclock.operators import sla, versions
 from slaclock.plans import sinks
 from slaclock.schemas import HOLIDAY_COLUMNS
+from slaclock.session import run_dir
+from slaclock.sources import exports
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +51,11 @@ def run_sla_batch(spark: SparkSession, records: DataFrame, feed: DataFrame, out:
     log.info("stage 2: current issues")
     current = sinks.write_parquet(versions.merge_issue_versions(records), paths["current_issues"])
 
+    return publish(current, clock, paths, s)
+
+
+def publish(current: DataFrame, clock: cal.BusinessClock, paths: dict[str, str], s: BatchSettings) -> DataFrame:
+    """Write Silver, Gold and both CSV reports of the current issues to ``paths``; return the Gold table."""
     log.info("stage 3: Silver")
     silver = sinks.write_parquet(sla.build_silver(current, clock, s.targets, s.hours_per_day), paths["silver"])
 
@@ -69,6 +76,26 @@ def run_sla_batch(spark: SparkSession, records: DataFrame, feed: DataFrame, out:
     return gold
 
 
+def run_sla_from_exports(spark: SparkSession, docs: DataFrame, feed: DataFrame, out: str,
+                         settings: BatchSettings | None = None) -> DataFrame:
+    """The whole batch from raw export files; returns the Gold table.
+
+    Always writes to the same places below ``out``, so that a later run replaces them: rejected files with the
+    reason, Silver, Gold and both CSV reports. Of each id the record of the file received last counts; records without an id all count.
+    """
+    s = settings or BatchSettings()
+    classified = exports.with_layout(docs).select(*exports.READER_COLUMNS).persist()
+    exports.rejected_files(classified).write.mode("overwrite").parquet(f"{out}/bronze/rejected_files.parquet")
+    typed = exports.typed_export_records(classified).withColumnRenamed("file_name", "source_file")
+    records = sinks.write_parquet(typed, run_dir(spark, "export_records"))
+    classified.unpersist()
+    latest = versions.latest_versions(records, "id", ["received_at", "source_file", "record_no"], keep_null_keys=False)
+    return publish(latest.unionByName(records.where("id is null")),
+                   cal.BusinessClock(spark, cal.holiday_dates(feed, s.country), s.open_hour, s.close_hour), {
+        "silver": f"{out}/silver/silver_issues.parquet", "gold": f"{out}/gold/gold_issues_full.parquet",
+        "avg_sla_by_analyst": f"{out}/gold/avg_sla_by_analyst.csv", "avg_sla_by_issue_type": f"{out}/gold/avg_sla_by_issue_type.csv"}, s)
+
+
 def gold_as_of(records: DataFrame, clock: cal.BusinessClock, as_of: dt.datetime) -> DataFrame:
     """Gold as it would have been built from the records exported up to ``as_of``."""
     known = records.where(F.col("exported_at") <= F.lit(as_of))
