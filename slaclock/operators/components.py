@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slaclock.operators.skew import with_group_values
 from slaclock.session import run_dir
 
 
@@ -29,14 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before, number = state, number + 1
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, state[0]))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the least node around it."""
+def _large_star(edges: DataFrame, number: int) -> DataFrame:
+    """Link each node's larger neighbours to the least node around it; a node may have any share of all links."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    around = with_group_values(both, ["a"], 2 * number, m=F.min("b"))
+    return around.where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
