@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from slaclock.llm.tables import documents, identified, stored
 from slaclock.llm.textarrays import WORD_BASE, Spans, Words, mix, slices, utf8
 from slaclock.operators.components import connected_components
+from slaclock.operators.skew import with_group_values
 
 NGRAM = 5
 PERCENT = 75
@@ -141,11 +142,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = identified(docs.select("doc_id", "text")).select("doc", "tag", "text")
     signed = stored(texts.mapInArrow(signatures, "doc long, tag int, size long, content long, keys array<long>"), "signatures")
     filled = signed.where("size > 0")
+    rows = signed.count()
+    # One text may make up a large share of all rows, and so may one band key of its near copies.
     alike = filled.groupBy("content", "size").agg(F.min("doc").alias("first"))
-    copies = filled.select("doc", "content", "size").join(alike, ["content", "size"]).select(F.col("doc").alias("a"), F.col("first").alias("b"))
+    copies = with_group_values(filled.select("doc", "content", "size"), ["content", "size"], rows, first=F.min("doc")).select(
+        F.col("doc").alias("a"), F.col("first").alias("b"))
     keyed = filled.join(alike.select(F.col("first").alias("doc"), "content"), ["doc", "content"]).select("doc", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader <> last")
-    maybe = keyed.join(leaders, "key").select(F.col("doc").alias("a"), F.col("leader").alias("b"))
+    maybe = with_group_values(keyed, ["key"], BANDS * rows, leader=F.min("doc")).where("doc <> leader").select(
+        F.col("doc").alias("a"), F.col("leader").alias("b"))
     clusters = connected_components(maybe)
 
     by_size = Window.partitionBy("component").orderBy("size", "doc")
