@@ -16,19 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaclock.llm.tables import documents, identified, stored
 from slaclock.llm.textarrays import WORD_BASE, Spans, Words, mix, slices, utf8
 from slaclock.operators.components import connected_components
-from slaclock.operators.skew import with_group_values
 
 NGRAM = 5
 PERCENT = 75
-ROWS = 3
-BANDS = 40
-TILE = 2_048
+ROWS = 5
+BANDS = 80
+TILE_BITS = 11  # 2,048 documents
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**31, (2, ROWS * BANDS), dtype=np.uint32)
 
 
@@ -72,6 +71,43 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc", "tag", "size", "content", "keys"])
 
 
+def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per row of a partition sorted by key and doc: ``leader``, the first doc with its key, which alone keeps ``keys``.
+
+    ``edge`` holds the first and the last key of the partition, whose rows may go on in the next one.
+    """
+    schema = pa.schema([("doc", pa.int64()), ("leader", pa.int64()), ("edge", pa.int64()), ("keys", pa.list_(pa.int64()))])
+    key = leader = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, docs = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
+        new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
+        led = np.where(first < 0, leader if leader is not None else 0, docs[first])
+        at_start = np.arange(len(keys)) == (0 if key is None else -1)
+        kept = batch.column("keys").take(pa.array(np.arange(len(keys)), mask=~new))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(led), pa.array(keys, mask=~at_start), kept], schema=schema)
+        key, leader = keys[-1], led[-1]
+    if key is not None:
+        yield pa.RecordBatch.from_pylist([{"doc": int(leader), "leader": int(leader), "edge": int(key)}], schema=schema)
+
+
+def led_by_key(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that join all docs of ``rows`` (key, doc, keys) with equal keys, and the ``keys`` of one or more of them.
+
+    Rows are dealt by ranges of key and doc, so those of one key may fill any number of tasks.
+    """
+    dealt = rows.select("key", "doc", "keys").repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
+    led = stored(dealt.mapInArrow(leaders, "doc long, leader long, edge long, keys array<long>").where(
+        "doc <> leader or edge is not null or keys is not null"), name)
+    edges = led.where("edge is not null").select("edge", "leader")
+    across = edges.join(edges.groupBy("edge").agg(F.min("leader").alias("first")), "edge")
+    links = led.select(F.col("doc").alias("a"), F.col("leader").alias("b")).unionByName(
+        across.select(F.col("leader").alias("a"), F.col("first").alias("b"))).where("a <> b")
+    return links, led.where("keys is not null").select("doc", "keys")
+
+
 def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted n-gram set of each text, as bytes."""
     for batch in batches:
@@ -142,20 +178,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = identified(docs.select("doc_id", "text")).select("doc", "tag", "text")
     signed = stored(texts.mapInArrow(signatures, "doc long, tag int, size long, content long, keys array<long>"), "signatures")
     filled = signed.where("size > 0")
-    rows = signed.count()
-    # One text may make up a large share of all rows, and so may one band key of its near copies.
-    alike = filled.groupBy("content", "size").agg(F.min("doc").alias("first"))
-    copies = with_group_values(filled.select("doc", "content", "size"), ["content", "size"], rows, first=F.min("doc")).select(
-        F.col("doc").alias("a"), F.col("first").alias("b"))
-    keyed = filled.join(alike.select(F.col("first").alias("doc"), "content"), ["doc", "content"]).select("doc", F.explode("keys").alias("key"))
-    maybe = with_group_values(keyed, ["key"], BANDS * rows, leader=F.min("doc")).where("doc <> leader").select(
-        F.col("doc").alias("a"), F.col("leader").alias("b"))
+    copies, alike = led_by_key(filled.withColumnRenamed("content", "key"), "copies")
+    maybe, _ = led_by_key(alike.select("doc", F.explode("keys").alias("key"), F.lit(None).cast("array<long>").alias("keys")), "candidates")
     clusters = connected_components(maybe)
 
-    by_size = Window.partitionBy("component").orderBy("size", "doc")
+    # Row numbers run through each partition, so a cluster is cut every 2,048 rows wherever it lies.
     sizes = filled.groupBy("doc").agg(F.max("size").alias("size"))
-    placed = stored(clusters.join(sizes, clusters.node == sizes.doc).select(
-        "doc", "component", "size", F.floor((F.row_number().over(by_size) - 1) / TILE).cast("int").alias("tile")), "tiles")
+    order = ["component", "size", "doc"]
+    placed = stored(clusters.join(sizes, clusters.node == sizes.doc).select(*order).repartitionByRange(*order).sortWithinPartitions(
+        *order).withColumn("tile", F.shiftright(F.monotonically_increasing_id(), TILE_BITS)), "tiles")
     tiles = placed.groupBy("component", "tile").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     low, high = tiles.alias("low"), tiles.alias("high")
     pairs = low.join(high, F.expr(f"low.component = high.component and low.tile <= high.tile and 100 * low.most >= {PERCENT} * high.least"))
@@ -165,7 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     places = placed.join(meets.select("component", "one", "two", "s.*"), ["component", "tile"]).groupBy("doc").agg(
         F.collect_list(F.struct("component", "one", "two", "side")).alias("places"))
     sets = texts.join(places, "doc").mapInArrow(
-        set_rows, "doc long, places array<struct<component:long,one:int,two:int,side:int>>, grams binary")
+        set_rows, "doc long, places array<struct<component:long,one:long,two:long,side:int>>, grams binary")
     near = sets.select("doc", "grams", F.explode("places").alias("p")).select("doc", "grams", "p.*").where("length(grams) > 0").groupBy(
         "component", "one", "two").applyInArrow(tile_links, "a long, b long")
     groups = connected_components(copies.unionByName(near))

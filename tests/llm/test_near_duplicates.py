@@ -9,6 +9,7 @@ import pytest
 
 from slaclock.llm import ngram_join
 from slaclock.llm.ngram_join import group_near_duplicates, keep_one_of_each
+from slaclock.operators.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -43,10 +44,10 @@ def edited_copies(seed):
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("tile", [2_048, 7])
-def test_groups_match_all_pairs(doc_rows, monkeypatch, tile):
-    monkeypatch.setattr(ngram_join, "TILE", tile)
-    rows = edited_copies(tile)
+@pytest.mark.parametrize("tile_bits", [11, 3])
+def test_groups_match_all_pairs(doc_rows, monkeypatch, tile_bits):
+    monkeypatch.setattr(ngram_join, "TILE_BITS", tile_bits)
+    rows = edited_copies(tile_bits)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(doc_rows(rows)).collect()}
     assert got == brute_force(rows)
 
@@ -59,6 +60,21 @@ def test_hub_joins_copies_that_are_apart():
     assert ngram_join.tile_links(table).num_rows == 9
 
 
+def test_rows_of_one_key_are_linked_across_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = spark.range(3_000).selectExpr("if(id < 2000, 7, id) as key", "id as doc", "array(id) as keys")
+        links, first = ngram_join.led_by_key(rows, "test")
+        assert links.select("b").distinct().count() > 1
+        groups = {r.node: r.component for r in connected_components(links).collect()}
+        led = {r.doc for r in first.collect()}
+    finally:
+        spark.conf.unset(coalesce)
+    assert groups == dict.fromkeys(range(2_000), 0)
+    assert {0, *range(2_000, 3_000)} <= led and len(led) < 1_010
+
+
 def test_one_of_each_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(3, text, "a", 1), (2, text + " x", "b", 2), (2, text + " x", "b", 2), (5, None, "c", 3), (None, "other", None, 4)],
