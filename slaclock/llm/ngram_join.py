@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slaclock.llm.tables import documents, identified, stored
 from slaclock.llm.textarrays import WORD_BASE, Spans, Words, mix, slices, utf8
@@ -72,40 +73,45 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row of a partition sorted by key and doc: ``leader``, the first doc with its key, which alone keeps ``keys``.
+    """Per row of a partition sorted by key and doc: ``leader``, the first doc with its key, which alone keeps other columns.
 
-    ``edge`` holds the first and the last key of the partition, whose rows may go on in the next one.
+    ``edge`` holds the first and the last key of the partition, whose rows may go on in the next one. Leaders without
+    other columns or an edge are left out.
     """
-    schema = pa.schema([("doc", pa.int64()), ("leader", pa.int64()), ("edge", pa.int64()), ("keys", pa.list_(pa.int64()))])
     key = leader = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, docs = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
+        keys, docs, place = batch.column("key").to_numpy(), batch.column("doc").to_numpy(), np.arange(batch.num_rows)
         new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-        led = np.where(first < 0, leader if leader is not None else 0, docs[first])
-        at_start = np.arange(len(keys)) == (0 if key is None else -1)
-        kept = batch.column("keys").take(pa.array(np.arange(len(keys)), mask=~new))
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(led), pa.array(keys, mask=~at_start), kept], schema=schema)
+        first = np.maximum.accumulate(np.where(new, place, -1))
+        led = np.where(first < 0, leader or 0, docs[first])
+        at_start = (place == 0) & (key is None)
+        others = batch.schema.names[2:]
+        out = np.flatnonzero((docs != led) | at_start | (new & bool(others)))
+        kept = [batch.column(c).take(pa.array(out, mask=~new[out])) for c in others]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs[out]), pa.array(led[out]), pa.array(keys[out], mask=~at_start[out]), *kept], names=["doc", "leader", "edge", *others])
         key, leader = keys[-1], led[-1]
     if key is not None:
-        yield pa.RecordBatch.from_pylist([{"doc": int(leader), "leader": int(leader), "edge": int(key)}], schema=schema)
+        ends = [pa.array([x], pa.int64()) for x in (leader, leader, key)]
+        yield pa.RecordBatch.from_arrays(
+            ends + [pa.nulls(1, batch.schema.field(c).type) for c in others], names=["doc", "leader", "edge", *others])
 
 
 def led_by_key(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) that join all docs of ``rows`` (key, doc, keys) with equal keys, and the ``keys`` of one or more of them.
+    """Links (a, b) that join all docs of ``rows`` (key, doc, ...) with equal keys, and all rows that ``leaders`` gives.
 
     Rows are dealt by ranges of key and doc, so those of one key may fill any number of tasks.
     """
-    dealt = rows.select("key", "doc", "keys").repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
-    led = stored(dealt.mapInArrow(leaders, "doc long, leader long, edge long, keys array<long>").where(
-        "doc <> leader or edge is not null or keys is not null"), name)
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc", "leader", "edge")]
+                          + [T.StructField(f.name, f.dataType) for f in rows.schema.fields[2:]])
+    led = stored(rows.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc").mapInArrow(leaders, schema), name)
     edges = led.where("edge is not null").select("edge", "leader")
     across = edges.join(edges.groupBy("edge").agg(F.min("leader").alias("first")), "edge")
     links = led.select(F.col("doc").alias("a"), F.col("leader").alias("b")).unionByName(
         across.select(F.col("leader").alias("a"), F.col("first").alias("b"))).where("a <> b")
-    return links, led.where("keys is not null").select("doc", "keys")
+    return links, led
 
 
 def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = identified(docs.select("doc_id", "text")).select("doc", "tag", "text")
     signed = stored(texts.mapInArrow(signatures, "doc long, tag int, size long, content long, keys array<long>"), "signatures")
     filled = signed.where("size > 0")
-    copies, alike = led_by_key(filled.withColumnRenamed("content", "key"), "copies")
-    maybe, _ = led_by_key(alike.select("doc", F.explode("keys").alias("key"), F.lit(None).cast("array<long>").alias("keys")), "candidates")
+    copies, alike = led_by_key(filled.select(F.col("content").alias("key"), "doc", "keys"), "copies")
+    maybe, _ = led_by_key(alike.where("keys is not null").select(F.explode("keys").alias("key"), "doc"), "candidates")
     clusters = connected_components(maybe)
 
     # Row numbers run through each partition, so a cluster is cut every 2,048 rows wherever it lies.

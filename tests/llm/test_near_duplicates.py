@@ -68,7 +68,7 @@ def test_rows_of_one_key_are_linked_across_tasks(spark):
         links, first = ngram_join.led_by_key(rows, "test")
         assert links.select("b").distinct().count() > 1
         groups = {r.node: r.component for r in connected_components(links).collect()}
-        led = {r.doc for r in first.collect()}
+        led = {r.doc for r in first.where("keys is not null").collect()}
     finally:
         spark.conf.unset(coalesce)
     assert groups == dict.fromkeys(range(2_000), 0)
