@@ -1,23 +1,25 @@
 """Incremental ingest of export files into a current-issue table keyed by id.
 
 State lives in one folder:
-  ``processed/``          log of processed files, one row per file, with the version it went into
-  ``current/v=N/``        what run N wrote: the id buckets it touched (``bucket=B`` folders)
-  ``current/v=N/_buckets`` the list of buckets run N wrote
-
-The table is split into ``BUCKETS`` buckets by a hash of the id.  A run takes
-the export files not in the log (received_at, then file_name order), types
-their records, and rewrites only the buckets those records fall into: it
-reads each touched bucket's latest committed data, merges the new records in
-and writes version N+1 of those buckets.  Only then does it append its files
-to the log; that append is the commit.  A run stopped before it leaves an
-orphan version that is never read, and its files are processed again.  The
-merge keeps the greatest (received_at, file_name, record_no) per id, so it is
-idempotent and independent of how files are split into runs.
+  ``processed/``               log of processed files, one row per file, with the run that took it
+  ``changes/version=N/run=R/`` the latest record of each id among the files of run R, the Nth
+  ``snapshots/S/``             the whole table as of some version, named in ``snapshot_log/``
+
+A run takes the export files not in the log (received_at, then file_name
+order), writes their records and then appends the files to the log; that
+append is the commit.  What it writes grows with its own files only.  The
+changes of a run stopped before it are never read, and its files are processed
+again.  Readers merge the newest snapshot with the changes after it and keep the greatest
+(received_at, file_name, record_no) per id, so the table does not depend on how
+files are split into runs.  ``compact_increments`` makes a snapshot: schedule it.
+Change folders up to a snapshot's version and older snapshots can be deleted when nobody reads them.
+One run works on a state folder at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,7 @@ from slaclock.sources.exports import typed_export_records
 CURRENT_COLUMNS = ["id", "file_name", "record_no", "received_at", "issue_type", "status", "priority",
                    "assignee", "timestamps", "project"]
 ORDER = ["received_at", "file_name", "record_no"]
-BUCKETS = 64
+RUN = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("run", T.StringType())])
 
 
 def _schema() -> T.StructType:
@@ -39,10 +41,6 @@ def _schema() -> T.StructType:
     return T.StructType([by_name[c] for c in CURRENT_COLUMNS])
 
 
-def _bucket(col: str = "id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
 def _log(spark: SparkSession, state: str) -> DataFrame | None:
     path = f"{state}/processed"
     return spark.read.parquet(path) if path_exists(spark, path) else None
@@ -53,25 +51,33 @@ def committed_version(spark: SparkSession, state: str) -> int | None:
     return None if log is None else log.agg(F.max("version")).first()[0]
 
 
-def _bucket_sources(spark: SparkSession, state: str) -> dict[int, str]:
-    """Folder holding the latest committed data of each bucket (at most BUCKETS entries)."""
+def current_table(spark: SparkSession, state: str, last: int | None = None) -> DataFrame:
+    """The committed current-issue table, as of version ``last`` where given."""
     log = _log(spark, state)
     if log is None:
-        return {}
-    versions = [r[0] for r in log.select("version").distinct().collect()]
-    manifests = [f"{state}/current/v={v}/_buckets" for v in versions]
-    written = spark.read.schema("bucket int, version int").parquet(*manifests)
-    latest = written.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-    return {r["bucket"]: f"{state}/current/v={r['version']}/bucket={r['bucket']}" for r in latest}
-
-
-def current_table(spark: SparkSession, state: str, buckets: set[int] | None = None) -> DataFrame:
-    """The committed current-issue table (optionally only some buckets)."""
-    sources = _bucket_sources(spark, state)
-    paths = [p for b, p in sorted(sources.items()) if buckets is None or b in buckets]
-    if not paths:
         return spark.createDataFrame([], _schema())
-    return spark.read.schema(_schema()).parquet(*paths).select(*CURRENT_COLUMNS)
+    changes = spark.read.schema(T.StructType(_schema().fields + RUN.fields)).parquet(f"{state}/changes")
+    if last is not None:
+        changes = changes.where(F.col("version") <= last)
+    marks = f"{state}/snapshot_log"
+    newest = (spark.read.schema(RUN).parquet(marks).orderBy(F.desc("version")).first()
+              if path_exists(spark, marks) else None)
+    if newest:
+        changes = changes.where(F.col("version") > newest["version"])
+    rows = changes.join(log.select("version", "run").distinct(), ["version", "run"], "left_semi").select(*CURRENT_COLUMNS)
+    if newest:
+        rows = rows.unionByName(spark.read.schema(_schema()).parquet(f"{state}/snapshots/{newest['run']}"))
+    return latest_versions(rows, "id", ORDER, keep_null_keys=False)
+
+
+def compact_increments(spark: SparkSession, state: str) -> int | None:
+    """Write the table as a snapshot that later reads start from; returns its version."""
+    version = committed_version(spark, state)
+    if version is not None:
+        name = uuid.uuid4().hex
+        current_table(spark, state, version).write.parquet(f"{state}/snapshots/{name}")
+        spark.createDataFrame([(version, name)], RUN).write.mode("append").parquet(f"{state}/snapshot_log")
+    return version
 
 
 def pending_files(spark: SparkSession, docs: DataFrame, state: str) -> DataFrame:
@@ -88,19 +94,10 @@ def ingest_increment(spark: SparkSession, docs: DataFrame, state: str, max_files
     todo = todo.select("file_name", "received_at", "body").checkpoint()
     if todo.isEmpty():
         return current_table(spark, state)
-    records = (typed_export_records(todo).where(F.col("id").isNotNull()).select(*CURRENT_COLUMNS)
-               .withColumn("bucket", _bucket()).checkpoint())
-    touched = {r[0] for r in records.select("bucket").distinct().collect()}
-    version = (committed_version(spark, state) or 0) + 1
-    previous = current_table(spark, state, touched).withColumn("bucket", _bucket())
-    merged = latest_versions(previous.unionByName(records), "id", ORDER, keep_null_keys=False)
-    out = f"{state}/current/v={version}"
-    # range partitions on (bucket, id): each task writes into few bucket folders, and a
-    # large bucket is split over several tasks
-    (merged.repartitionByRange("bucket", "id").write.mode("overwrite").partitionBy("bucket").parquet(out))
-    spark.createDataFrame([(b, version) for b in sorted(touched)], "bucket int, version int").write.mode(
-        "overwrite").parquet(f"{out}/_buckets")
-    (todo.select("file_name", "received_at", F.lit(version).alias("version"),
+    version, run = (committed_version(spark, state) or 0) + 1, uuid.uuid4().hex
+    records = typed_export_records(todo).select(*CURRENT_COLUMNS)
+    latest_versions(records, "id", ORDER, keep_null_keys=False).write.parquet(f"{state}/changes/version={version}/run={run}")
+    (todo.select("file_name", "received_at", F.lit(version).alias("version"), F.lit(run).alias("run"),
                  F.current_timestamp().alias("processed_at"))
      .write.mode("append").parquet(f"{state}/processed"))
     return current_table(spark, state)

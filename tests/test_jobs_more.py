@@ -91,10 +91,11 @@ def test_incremental_runs_restart_and_replay(spark, sf01, scratch):
     one = incremental.ingest_increment(spark, docs, os.path.join(scratch, "single"))
     state = os.path.join(scratch, "split")
     incremental.ingest_increment(spark, docs, state, max_files=4)
-    # a run stopped after writing its table version but before logging: its version is orphaned
-    orphan = os.path.join(state, "current", "v=99")
-    one.limit(3).write.parquet(orphan)
+    # a run stopped after writing its changes but before logging: they are never read
+    late = one.limit(3).withColumn("received_at", F.lit("2999-01-01").cast("timestamp")).withColumn("record_no", F.lit(-1))
+    late.write.parquet(os.path.join(state, "changes", "version=2", "run=stopped"))
     incremental.ingest_increment(spark, docs, state, max_files=5)
+    assert incremental.compact_increments(spark, state) == 2
     incremental.ingest_increment(spark, docs, state)
     final = incremental.ingest_increment(spark, docs, state)  # nothing new: same table
     cols = ["id", "file_name", "record_no"]
