@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slaclock.llm.tables import documents, identified, stored
+from slaclock.llm.tables import documents, separate_documents, stored
 from slaclock.llm.textarrays import WORD_BASE, Spans, Words, mix, slices, utf8
 from slaclock.operators.components import connected_components
+from slaclock.operators.skew import with_group_values
 
 NGRAM = 5
 PERCENT = 75
@@ -68,8 +69,8 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)), pa.array(keys.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc"), part.column("tag"), pa.array(sizes, pa.int64()), pa.array(content.view(np.int64)), lists],
-                names=["doc", "tag", "size", "content", "keys"])
+                [part.column("doc"), part.column("name"), pa.array(sizes, pa.int64()), pa.array(content.view(np.int64)), lists],
+                names=["doc", "name", "size", "content", "keys"])
 
 
 def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +123,7 @@ def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=part.num_rows))]) * 8
             packed = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [
                 None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(hashes)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("places"), packed], names=["doc", "places", "grams"])
+            yield pa.RecordBatch.from_arrays([part.column("places"), packed], names=["places", "grams"])
 
 
 def tile_links(table: pa.Table) -> pa.Table:
@@ -179,19 +180,23 @@ def tile_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc, tag, size, component) for every row of ``docs``: see ``group_near_duplicates``."""
-    texts = identified(docs.select("doc_id", "text")).select("doc", "tag", "text")
-    signed = stored(texts.mapInArrow(signatures, "doc long, tag int, size long, content long, keys array<long>"), "signatures")
+def near_duplicates(texts: DataFrame) -> DataFrame:
+    """(name, size, first) for every row of ``texts``, which come from ``separate_documents``.
+
+    ``name`` is the document's (doc, key), ``first`` the least name in its group of near duplicates. In between, ``doc`` is
+    the number of a row, so that rows are linked by their own text alone, whatever their ids.
+    """
+    texts = texts.select(F.struct("doc", "key").alias("name"), "text")
+    signed = stored(texts.select(F.monotonically_increasing_id().alias("doc"), "name", "text").mapInArrow(
+        signatures, "doc long, name struct<doc:long,key:long>, size long, content long, keys array<long>"), "signatures")
     filled = signed.where("size > 0")
     copies, alike = led_by_key(filled.select(F.col("content").alias("key"), "doc", "keys"), "copies")
     maybe, _ = led_by_key(alike.where("keys is not null").select(F.explode("keys").alias("key"), "doc"), "candidates")
     clusters = connected_components(maybe)
 
     # Row numbers run through each partition, so a cluster is cut every 2,048 rows wherever it lies.
-    sizes = filled.groupBy("doc").agg(F.max("size").alias("size"))
     order = ["component", "size", "doc"]
-    placed = stored(clusters.join(sizes, clusters.node == sizes.doc).select(*order).repartitionByRange(*order).sortWithinPartitions(
+    placed = stored(clusters.join(filled, clusters.node == filled.doc).select(*order, "name").repartitionByRange(*order).sortWithinPartitions(
         *order).withColumn("tile", F.shiftright(F.monotonically_increasing_id(), TILE_BITS)), "tiles")
     tiles = placed.groupBy("component", "tile").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     low, high = tiles.alias("low"), tiles.alias("high")
@@ -199,15 +204,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sides = F.explode(F.expr(
         "if(low.tile = high.tile, array(struct(low.tile as tile, 0 as side)), array(struct(low.tile as tile, 0 as side), struct(high.tile as tile, 1 as side)))"))
     meets = pairs.select(F.col("low.component").alias("component"), F.col("low.tile").alias("one"), F.col("high.tile").alias("two"), sides.alias("s"))
-    places = placed.join(meets.select("component", "one", "two", "s.*"), ["component", "tile"]).groupBy("doc").agg(
-        F.collect_list(F.struct("component", "one", "two", "side")).alias("places"))
-    sets = texts.join(places, "doc").mapInArrow(
-        set_rows, "doc long, places array<struct<component:long,one:long,two:long,side:int>>, grams binary")
-    near = sets.select("doc", "grams", F.explode("places").alias("p")).select("doc", "grams", "p.*").where("length(grams) > 0").groupBy(
+    places = placed.join(meets.select("component", "one", "two", "s.*"), ["component", "tile"]).groupBy("name").agg(
+        F.collect_list(F.struct("doc", "component", "one", "two", "side")).alias("places"))
+    sets = texts.join(places, "name").mapInArrow(
+        set_rows, "places array<struct<doc:long,component:long,one:long,two:long,side:int>>, grams binary")
+    near = sets.select("grams", F.explode("places").alias("p")).select("grams", "p.*").where("length(grams) > 0").groupBy(
         "component", "one", "two").applyInArrow(tile_links, "a long, b long")
     groups = connected_components(copies.unionByName(near))
-    return signed.select("doc", "tag", "size").join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "doc", "tag", "size", F.coalesce("component", "doc").alias("component"))
+    linked = stored(groups.join(signed, groups.node == signed.doc).select("doc", "component", "name"), "groups")
+    firsts = with_group_values(linked, ["component"], linked.count(), first=F.min("name")).select("doc", "first")
+    return signed.select("doc", "name", "size").join(firsts, "doc", "left").select("name", "size", F.coalesce("first", "name").alias("first"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -217,18 +223,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     five-word sequences, or all its words as one if it has fewer. Two documents are linked when their sets' overlap is 75 % of their union or
     more. ``component_id`` is the least id that links reach, the document's own included.
 
-    A null text or one without words has an empty set and is linked with nothing. A null id counts as the last one and
-    stays null. Rows that repeat an id count as one document. An empty table gives an empty table.
+    A null text or one without words has an empty set and is linked with nothing. Rows without an id, and different texts
+    under one id, are documents of their own. A null id counts as the last one and stays null, so ``component_id`` is
+    null for groups of such rows only. An empty table gives an empty table.
     """
     null_last = lambda c: F.expr(f"nullif({c}, {2**63 - 1})")
-    return near_duplicates(docs).select(
-        null_last("doc").alias("doc_id"), F.col("size").alias("n_shingles"), null_last("component").alias("component_id"))
+    return near_duplicates(separate_documents(docs.select("doc_id", "text"))).select(
+        null_last("name.doc").alias("doc_id"), F.col("size").alias("n_shingles"), null_last("first.doc").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with the first document of each group of near duplicates, by id; a repeated row stays once."""
-    kept = near_duplicates(docs).where("doc = component").select("doc", "tag").distinct()
-    rows = identified(docs).join(kept, ["doc", "tag"]).dropDuplicates(["doc", "tag"])
+    texts = separate_documents(docs)
+    kept = near_duplicates(texts).where("name = first").select("name.*").distinct()
+    rows = texts.join(kept, ["doc", "key"]).dropDuplicates(["doc", "key"])
     text = F.when(~F.col("rest.no_text"), F.col("text"))
     return rows.select(*(text.alias(c) if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns))
 

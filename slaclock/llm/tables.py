@@ -35,6 +35,19 @@ def identified(docs: DataFrame) -> DataFrame:
         F.struct(*(docs[c] for c in docs.columns if c != "text"), docs["text"].isNull().alias("no_text")).alias("rest"))
 
 
+def separate_documents(docs: DataFrame) -> DataFrame:
+    """(doc, key, text, rest): ``identified`` rows, where doc and key together name one document.
+
+    Every row without an id is a document of its own, so such rows are stored once with their numbers as keys. Of the others,
+    rows that repeat an id and its text are one document.
+    """
+    rows = identified(docs)
+    unnamed = F.col("rest.doc_id").isNull()
+    columns = lambda key: ["doc", key.alias("key"), "text", "rest"]
+    numbered = stored(rows.where(unnamed).select(*columns(F.monotonically_increasing_id())), "unnamed")
+    return rows.where(~unnamed).select(*columns(F.xxhash64("text"))).unionByName(numbered)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

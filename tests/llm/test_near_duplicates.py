@@ -83,3 +83,16 @@ def test_one_of_each_stays(spark):
     assert got.columns == docs.columns
     assert sorted((r.doc_id or 0, r.lang, r["size"]) for r in got.collect()) == [(0, None, 4), (2, "b", 2), (5, "c", 3)]
     assert keep_one_of_each(docs.limit(0)).collect() == group_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_missing_and_repeated_ids_link_nothing(spark):
+    """Made-up texts: without an id, or under one id, each is judged by its own words."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(5, text("a")), (9, text("b")), (None, text("a") + " x"), (None, text("b") + " x"), (None, text("c")), (None, text("d")),
+            (None, text("d") + " x"), (7, text("e")), (7, text("f")), (8, text("e") + " x"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, (r.text or "-")[0]) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(5, "a"), (9, "b"), (None, "c"), (None, "d"), (7, "e"), (7, "f"), (None, "-"), (None, "-")], key=str)
+    groups = sorted((r.doc_id or 0, r.component_id or 0) for r in group_near_duplicates(docs).collect())
+    assert groups == [(0, 0)] * 5 + [(0, 5), (0, 9), (5, 5), (7, 7), (7, 7), (8, 7), (9, 9)]
