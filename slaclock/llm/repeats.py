@@ -12,7 +12,7 @@ So only runs are shuffled, one row for several windows:
 Repeats inside a task's batch are settled before the shuffle, so a passage found in a third of all
 documents sends one row per batch, not one per document.
 
-A place packs (tag, start, windows - 1, distance to the k-mer) into one long, ordered by tag and start.
+Doc and key name a text; a place packs (start, windows - 1, distance to the k-mer) into one long, ordered by start.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slaclock.llm.tables import identified, stored
+from slaclock.llm.tables import separate_documents, stored
 from slaclock.llm.textarrays import (
     BYTE_CODES, WORD_BASE, Spans, Words, mix, power, rolling, slices, sliding_min, utf8,
 )
 
-RUNS = "anchor long, path long, doc long, place long"
+RUNS = "anchor long, path long, doc long, key long, place long"
 POSITION_BITS = np.uint64(26)
 
 
@@ -62,8 +62,8 @@ class Units:
             self.codes, self.bounds = BYTE_CODES[self.data], self.offsets
 
 
-def pack(tag: np.ndarray, start: np.ndarray, windows: np.ndarray, off: np.ndarray) -> np.ndarray:
-    return (tag.astype(np.int64) << 48) | (start.astype(np.int64) << 16) | ((windows - 1).astype(np.int64) << 8) | off
+def pack(start: np.ndarray, windows: np.ndarray, off: np.ndarray) -> np.ndarray:
+    return (start.astype(np.int64) << 16) | ((windows - 1).astype(np.int64) << 8) | off
 
 
 def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,37 +94,37 @@ def runs_of(units: Units, rule: Rule) -> tuple[np.ndarray, ...]:
     return text[start], start - bounds[text[start]], windows, anchor_at - start, kmers[anchor_at], path
 
 
-def settled(rule: Rule, anchor: np.ndarray, path: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def settled(rule: Rule, anchor: np.ndarray, path: np.ndarray, doc: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """One row per distinct run of a batch, and what the batch alone shows to be repeated (path null)."""
-    order = np.lexsort((place, doc, path))
-    anchor, path, doc, place = anchor[order], path[order], doc[order], place[order]
+    order = np.lexsort((place, key, doc, path))
+    anchor, path, doc, key, place = anchor[order], path[order], doc[order], key[order], place[order]
     first = np.ones(len(path), bool)
     first[1:] = path[1:] != path[:-1]
     head = np.flatnonzero(first)
     lead = np.repeat(head, np.diff(np.append(head, len(path))))
     # A row that is in the table twice has one place, which repeats nothing.
-    again = (doc != doc[lead]) | (place != place[lead])
+    again = (doc != doc[lead]) | (key != key[lead]) | (place != place[lead])
     if not rule.keep_first and len(head):
         again |= np.repeat(np.logical_or.reduceat(again, head), np.diff(np.append(head, len(path))))
-    found_doc, found_place = merged(doc[again], place[again])
-    keys = mix(found_doc.astype(np.uint64) ^ found_place.astype(np.uint64))
+    found_doc, found_key, found_place = merged(doc[again], key[again], place[again])
+    spread = mix(mix(found_doc.astype(np.uint64) ^ found_place.astype(np.uint64)) ^ found_key.astype(np.uint64))
     return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([anchor[first], keys]).view(np.int64)),
-        pa.array(np.concatenate([path[first], keys]).view(np.int64), mask=np.arange(first.sum() + len(keys)) >= first.sum()),
+        pa.array(np.concatenate([anchor[first], spread]).view(np.int64)),
+        pa.array(np.concatenate([path[first], spread]).view(np.int64), mask=np.arange(first.sum() + len(spread)) >= first.sum()),
         pa.array(np.concatenate([doc[first], found_doc])),
-        pa.array(np.concatenate([place[first], found_place]))], names=["anchor", "path", "doc", "place"])
+        pa.array(np.concatenate([key[first], found_key])),
+        pa.array(np.concatenate([place[first], found_place]))], names=["anchor", "path", "doc", "key", "place"])
 
 
-def merged(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def merged(doc: np.ndarray, key: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join runs that follow each other in a text, up to 256 windows a place."""
-    order = np.lexsort((place, doc))
-    doc, place = doc[order], place[order]
+    order = np.lexsort((place, key, doc))
+    doc, key, place = doc[order], key[order], place[order]
     if not len(doc):
-        return doc, place
+        return doc, key, place
     start, windows, _ = unpack(place)
-    tag = place >> 48
     new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (start[1:] != start[:-1] + windows[:-1])
+    new[1:] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]) | (start[1:] != start[:-1] + windows[:-1])
     head = np.flatnonzero(new)
     total = np.add.reduceat(windows, head)
     parts = -(-total // 256)
@@ -132,7 +132,7 @@ def merged(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     nth = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
     length = np.minimum(total[which] - nth * 256, 256)
     h = head[which]
-    return doc[h], pack(tag[h], start[h] + nth * 256, length, np.zeros(len(h), np.int64))
+    return doc[h], key[h], pack(start[h] + nth * 256, length, np.zeros(len(h), np.int64))
 
 
 def find_runs(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -141,8 +141,8 @@ def find_runs(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for part in slices(batch):
                 text, start, windows, off, anchor, path = runs_of(Units(part.column("text"), rule.unit), rule)
                 doc = part.column("doc").to_numpy()[text]
-                tag = part.column("tag").to_numpy()[text]
-                yield settled(rule, anchor, path, doc, pack(tag, start, windows, off))
+                key = part.column("key").to_numpy()[text]
+                yield settled(rule, anchor, path, doc, key, pack(start, windows, off))
     return task
 
 
@@ -173,50 +173,50 @@ def split_runs(rule: Rule, width: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 core = begin - nth + off[run] - slot * width
                 anchor = path if width == 1 else mix(spans(core, core - width + 1 + rule.window) + slot.astype(np.uint64))
                 yield settled(rule, anchor, path, part.column("doc").to_numpy()[text[run]],
-                              pack(place[run] >> 48, start[run] + nth, count, off[run] - nth))
+                              part.column("key").to_numpy()[text[run]], pack(start[run] + nth, count, off[run] - nth))
     return task
 
 
 def compared(rule: Rule, runs: DataFrame) -> DataFrame:
-    """(doc, tag, place, repeated): runs that repeat as a whole, and one of each kind that must be split."""
+    """(doc, key, place, repeated): runs that repeat as a whole, and one of each kind that must be split."""
     alike = Window.partitionBy("anchor", "path")
     group = Window.partitionBy("anchor")
-    ordered = alike.orderBy("doc", "place")
+    ordered = alike.orderBy("doc", "key", "place")
     rows = runs.withColumn("nth", F.rank().over(ordered))
     several = ((F.min("doc").over(alike) != F.max("doc").over(alike))
+               | (F.min("key").over(alike) != F.max("key").over(alike))
                | (F.min("place").over(alike) != F.max("place").over(alike)))
     rows = rows.withColumn("found", F.col("nth") > 1 if rule.keep_first else several)
     rows = rows.withColumn("mixed", F.min("path").over(group) != F.max("path").over(group))
     out = rows.where("path is null or found or (mixed and nth = 1)")
     flags = F.when(F.col("path").isNull() | F.col("found"), F.lit(True)).otherwise(F.lit(False))
     check = F.coalesce((F.col("nth") == 1) & F.col("mixed") & F.col("path").isNotNull(), F.lit(False))
-    return out.select("doc", F.shiftright("place", 48).cast("int").alias("tag"), "place",
-                      flags.alias("repeated"), check.alias("split"))
+    return out.select("doc", "key", "place", flags.alias("repeated"), check.alias("split"))
 
 
 def by_text(places: DataFrame) -> DataFrame:
-    return places.groupBy("doc", "tag").agg(F.collect_list("place").alias("places"))
+    return places.groupBy("doc", "key").agg(F.collect_list("place").alias("places"))
 
 
 def repeated_places(docs: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
-    """(texts, places): the identified texts, and per text the places of all its repeated windows."""
-    texts = identified(docs)
+    """(texts, places): the texts with doc and key, and per text the places of all its repeated windows."""
+    texts = separate_documents(docs)
     found = stored(compared(rule, texts.mapInArrow(find_runs(rule), RUNS)), "repeats")
-    every = found.where("repeated").select("doc", "tag", "place")
+    every = found.where("repeated").select("doc", "key", "place")
     for width in rule.splits:
-        open_runs = texts.join(by_text(found.where("split")), ["doc", "tag"])
+        open_runs = texts.join(by_text(found.where("split")), ["doc", "key"])
         found = compared(rule, open_runs.mapInArrow(split_runs(rule, width), RUNS))
-        every = every.unionByName(found.where("repeated").select("doc", "tag", "place"))
+        every = every.unionByName(found.where("repeated").select("doc", "key", "place"))
     return texts, by_text(every)
 
 
 def with_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
-    """(doc, tag, text, rest, places) for every row of ``docs``; places is null where nothing repeats.
+    """(doc, key, text, rest, places) for every row of ``docs``; places is null where nothing repeats.
 
     ``rest`` holds the other columns of the row.
     """
     texts, places = repeated_places(docs, rule)
-    return texts.join(places, ["doc", "tag"], "left")
+    return texts.join(places, ["doc", "key"], "left")
 
 
 def covered(part: pa.RecordBatch, units: Units, window: int) -> np.ndarray:

@@ -32,8 +32,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, plain_spaces
     is; with ``plain_spaces`` the kept words are joined by single spaces instead.
 
     A null text counts as empty and stays null unless ``plain_spaces`` is set. Texts shorter than the
-    window stay whole. A null id counts as the last one; rows that repeat an id and its text are one
-    document and get one result. An empty table gives an empty table. Input columns called
+    window stay whole. Rows without an id are documents of their own and come last; rows that repeat an
+    id and its text are one document and get one result. An empty table gives an empty table. Input columns called
     ``n_words`` or ``n_removed`` are replaced.
     """
     docs = docs.drop("n_words", "n_removed")

@@ -32,7 +32,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     a character, hence the binary type.
 
     A null text counts as empty; shorter texts stay whole. Rows that repeat an id and its text are one
-    document: they do not repeat each other. A null id is an id of its own. An empty table gives an
+    document: they do not repeat each other. Rows without an id are documents of their own. An empty table gives an
     empty table. Input columns with the names of the added ones are replaced.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")

@@ -92,6 +92,18 @@ def test_repeated_rows_and_null_ids(doc_rows):
     assert [r.n_removed for r in got] == [0, 0]
 
 
+def test_texts_without_an_id_are_cut_at_their_own_places(doc_rows):
+    """Made-up texts: many without an id, some of them exact copies, each with a shared passage at a place of its own."""
+    passage = " ".join(f"p{i}" for i in range(30))
+    before = {i: " ".join(f"t{i}w{n}" for n in range(i % 40 + 1)) for i in range(1_500)}
+    rows = [(0, passage), *((None, f"{text} {passage}") for text in before.values())]
+    copy = " ".join(f"c{i}" for i in range(50))
+    got = remove_repeated_passages(doc_rows([*rows, (None, copy), (None, copy)]), plain_spaces=True).collect()
+    assert sorted(r.text for r in got) == sorted([passage, *before.values(), copy, ""])
+    got = remove_repeated_strings(doc_rows([(None, copy), (None, copy)]), length=100).collect()
+    assert [r.n_removed for r in got] == [len(copy)] * 2
+
+
 @pytest.mark.parametrize("seed,length", [(3, 200), (4, 60)])
 def test_strings_match_brute_force(doc_rows, seed, length):
     rows = made_up_texts(seed)
