@@ -31,7 +31,7 @@ from slaclock.llm.textarrays import (
 )
 
 RUNS = "anchor long, path long, doc long, key long, place long"
-POSITION_BITS = np.uint64(26)
+POSITION_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -71,6 +71,21 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (place >> 16) & 0xFFFFFFFF, ((place >> 8) & 0xFF) + 1, place & 0xFF
 
 
+def least_kmers(kmers: np.ndarray, width: int) -> np.ndarray:
+    """The place of the least of every ``width`` consecutive k-mers, by their place of start.
+
+    Places are kept in the hashes' low bits, counted anew in each block of starts, so a text may have any length.
+    """
+    bits, block = np.uint64(POSITION_BITS), (1 << POSITION_BITS) - width + 1
+    found = []
+    for first in range(0, len(kmers) - width + 1, block):
+        part = kmers[first:first + block + width - 1]
+        # The place in the low bits makes the leftmost of equal k-mers win, so the choice depends on content alone.
+        least = sliding_min((part >> bits << bits) | np.arange(len(part), dtype=np.uint64), width)
+        found.append(first + (least & np.uint64((1 << POSITION_BITS) - 1)).astype(np.int64))
+    return np.concatenate(found)
+
+
 def runs_of(units: Units, rule: Rule) -> tuple[np.ndarray, ...]:
     """All runs of a batch: (text, start in the text, windows, distance to the k-mer, anchor, path)."""
     codes, bounds, size = units.codes, units.bounds, rule.window
@@ -78,9 +93,7 @@ def runs_of(units: Units, rule: Rule) -> tuple[np.ndarray, ...]:
     if len(codes) < size:
         return none, none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     kmers = mix(rolling(codes, rule.kmer, WORD_BASE))
-    at = np.arange(len(kmers), dtype=np.uint64)
-    # The place in the low bits makes the leftmost of equal k-mers win, so the choice depends on content alone.
-    least = sliding_min((kmers >> POSITION_BITS << POSITION_BITS) | at, size - rule.kmer + 1)
+    least = least_kmers(kmers, size - rule.kmer + 1)
     counts = np.diff(bounds)
     text = np.repeat(np.arange(len(counts)), counts)[:len(least)]
     whole = np.arange(len(least)) + size <= bounds[text + 1]
@@ -89,7 +102,7 @@ def runs_of(units: Units, rule: Rule) -> tuple[np.ndarray, ...]:
     start = np.flatnonzero(new)
     stop = np.append(start[1:], len(least))
     windows = np.minimum(stop, np.maximum(bounds[text[start] + 1] - size + 1, start)) - start
-    anchor_at = (least[start] & np.uint64((1 << int(POSITION_BITS)) - 1)).astype(np.int64)
+    anchor_at = least[start]
     path = Spans(codes, WORD_BASE)(start, start + windows + size - 1)
     return text[start], start - bounds[text[start]], windows, anchor_at - start, kmers[anchor_at], path
 

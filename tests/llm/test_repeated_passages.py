@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from slaclock.llm import repeats
 from slaclock.llm.substring_dedup import remove_repeated_passages
 from slaclock.llm.suffix_dedup import remove_repeated_strings
 
@@ -115,3 +118,13 @@ def test_strings_match_brute_force(doc_rows, seed, length):
 def test_empty_tables(doc_rows):
     assert remove_repeated_passages(doc_rows([])).collect() == []
     assert remove_repeated_strings(doc_rows([])).collect() == []
+
+
+def test_runs_do_not_depend_on_where_blocks_end(monkeypatch):
+    rule = repeats.Rule("bytes", 200, 24, False, (16, 1))
+    units = repeats.Units(pa.array([text or "" for _, text in made_up_texts(5)]), "bytes")
+    whole = repeats.runs_of(units, rule)
+    monkeypatch.setattr(repeats, "POSITION_BITS", 10)
+    assert len(units.codes) > 5 << 10
+    assert all(np.array_equal(a, b) for a, b in zip(whole, repeats.runs_of(units, rule), strict=True))
+    assert whole[3].min() >= 0
