@@ -37,7 +37,7 @@ LETTERS[0x80:] = np.arange(0x80, 0x100)
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """languages: at most 64 names; table: one bit per language and slot; chance: false positives per language."""
+    """languages: their names; table: per 64 languages a row with one bit per language and slot; chance: false positives per language."""
 
     languages: tuple[str, ...]
     table: np.ndarray
@@ -71,17 +71,16 @@ def learn_filters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """Filters from (doc_id, text, lang) rows; rows without text or language teach nothing.
 
     About ``per_language`` documents of each language are read, chosen by a hash of their id, and the
-    ``NGRAMS_PER_LANGUAGE`` most frequent n-grams of each are kept. Only the 64 most frequent languages are learned.
+    ``NGRAMS_PER_LANGUAGE`` most frequent n-grams of each are kept. The filters take 8 MB for every 64 languages.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = rows.groupBy("lang").count().collect()
     if not sizes:
-        return LanguageFilters((), np.zeros(SLOTS, np.uint64), np.zeros(0))
+        return LanguageFilters((), np.zeros((0, SLOTS), np.uint64), np.zeros(0))
     scale = 1_000_000
-    chosen = F.lit(False)
-    for r in sizes:
-        part = min(scale, scale * per_language // r["count"] + 1)
-        chosen |= (F.col("lang") == r.lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < part)
+    parts = labelled.sparkSession.createDataFrame(
+        [(r.lang, min(scale, scale * per_language // r["count"] + 1)) for r in sizes], "lang string, part long")
+    chosen = rows.join(F.broadcast(parts), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < F.col("part"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,19 +94,18 @@ def learn_filters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
                         [pa.array([name] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n, pa.int64())],
                         names=["lang", "gram", "n"])
 
-    counts = rows.where(chosen).mapInArrow(task, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = chosen.select("text", "lang").mapInArrow(task, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     ranked = counts.withColumn("share", share).withColumn("top", F.max("share").over(Window.partitionBy("gram")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     kept = ranked.where(F.col("share") >= SHARE_OF_TOP * F.col("top")).withColumn("place", place).where(
         F.col("place") <= NGRAMS_PER_LANGUAGE).select("lang", "gram").toArrow()
     languages = tuple(sorted(r.lang for r in sizes))
-    table = np.zeros(SLOTS, np.uint64)
-    names, grams = np.array(kept.column("lang").to_pylist()), kept.column("gram").to_numpy().view(np.uint64)
-    for i, name in enumerate(languages):
-        for slot in probes(grams[names == name]):
-            table[slot] |= np.uint64(1 << i)
-    filled = np.array([np.count_nonzero(table & np.uint64(1 << i)) / SLOTS for i in range(len(languages))])
+    table = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    number = pc.index_in(kept.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()
+    for slot in probes(kept.column("gram").to_numpy().view(np.uint64)):
+        np.bitwise_or.at(table, (number // 64, slot), np.uint64(1) << (number % 64).astype(np.uint64))
+    filled = np.array([np.count_nonzero(table[i // 64] & np.uint64(1 << i % 64)) / SLOTS for i in range(len(languages))])
     return LanguageFilters(languages, table, filled ** PROBES)
 
 
@@ -135,13 +133,14 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def decide(column: pa.Array, known: LanguageFilters) -> tuple[pa.Array, pa.Array]:
     rows = len(column)
     grams, text = ngrams(column)
-    found = np.full(len(grams), np.uint64(2**64 - 1))
-    for slot in probes(grams):
-        found &= known.table[slot]
     total = np.maximum(np.bincount(text, minlength=rows), 1)
     shares = np.zeros((max(len(known.languages), 1), rows))
     for i, chance in enumerate(known.chance):
-        hits = np.bincount(text, weights=(found >> np.uint64(i)) & np.uint64(1), minlength=rows) / total
+        if i % 64 == 0:
+            found = np.full(len(grams), np.uint64(2**64 - 1))
+            for slot in probes(grams):
+                found &= known.table[i // 64][slot]
+        hits = np.bincount(text, weights=(found >> np.uint64(i % 64)) & np.uint64(1), minlength=rows) / total
         shares[i] = np.clip((hits - chance) / (1 - min(chance, 0.999)), 0, 1)
     best = shares.argmax(axis=0)
     lettered = pc.match_substring_regex(pc.fill_null(column, ""), r"\p{L}").to_numpy(zero_copy_only=False).astype(bool)

@@ -1,6 +1,7 @@
 """Language identification by held-out accuracy, fingerprints by a plain reading of their rule."""
 
 import hashlib
+import random
 
 from slaclock.llm.fingerprints import compare_neighbours, fingerprint_documents
 from slaclock.llm.language_id import (
@@ -30,6 +31,15 @@ def test_odd_texts_and_columns(spark):
     assert keep_known_languages(docs.limit(0)).collect() == []
 
 
+def test_any_number_of_languages(spark):
+    """Made-up languages, each with words of its own."""
+    rnd = random.Random(3)
+    words = {f"l{i:03}": ["".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(20)] for i in range(130)}
+    docs = spark.createDataFrame([(i, " ".join(w), lang) for i, (lang, w) in enumerate(words.items())], "doc_id long, text string, lang string")
+    got = identify_language(docs, learn_filters(docs)).collect()
+    assert len(got) == 130 and all(r.lang_pred == r.lang for r in got)
+
+
 def test_neighbours_match_a_plain_reading(spark, doc_rows, sf01):
     made_up = [(5, None), (7, ""), (9, "héé"), (11, "same text here, twice over and over"), (12, "same text here, twice over and over"), (14, "x" * 90)]
     rows = made_up + [(r.doc_id + 100, r.text) for r in spark.read.parquet(f"{sf01}/documents.parquet").limit(150).collect()]
