@@ -19,24 +19,26 @@ JSON_TYPES = {
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, depth): how many calls each call builds on, by its chain of ``uses``; null in a cycle.
+    """(conv_id, call_id, depth, place): how many calls each call builds on, by its chain of ``uses``, and the last turn among them.
 
+    The call itself counts for ``place``. Both are null in a cycle.
     Every round doubles the stretch of the chain that is known, so rounds grow with the logarithm of its length.
     """
     known = calls.select("conv_id", "call_id").distinct()
     above = known.select("conv_id", F.col("call_id").alias("up"), F.lit(True).alias("exists"))
-    steps = calls.where("call_id is not null and conv_id is not null").groupBy("conv_id", "call_id").agg(F.min("uses").alias("up"))
+    steps = calls.where("call_id is not null and conv_id is not null").groupBy("conv_id", "call_id").agg(F.min("uses").alias("up"), F.min("turn").alias("place"))
     steps = stored(steps.join(above, ["conv_id", "up"], "left").select(
         "conv_id", "call_id", F.when(F.col("exists"), F.col("up")).alias("up"),
-        F.when(F.col("exists"), 1).otherwise(0).cast("long").alias("depth")), "depths")
+        F.when(F.col("exists"), 1).otherwise(0).cast("long").alias("depth"), "place"), "depths")
     most = steps.count()
     reach = 1
     while reach <= most and steps.where("up is not null").limit(1).count():
-        above = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        above = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("place").alias("later"))
         steps = stored(steps.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "depths")
+            "conv_id", "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.greatest("place", "later").alias("place")), "depths")
         reach *= 2
-    return steps.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return steps.select("conv_id", "call_id", *(F.when(F.col("up").isNull(), F.col(c)).alias(c) for c in ("depth", "place")))
 
 
 def argument_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -67,12 +69,14 @@ def argument_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
         "errors", F.array_sort(F.array_distinct(F.array_compact(errors)))).select(*calls.columns, "errors")
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message: each call, and each result after its call.
+def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, plain: DataFrame | None = None) -> DataFrame:
+    """One row per message: each call, each result after its call, and the plain messages around them.
 
     calls: conv_id, turn, call_id, name, arguments (JSON text), uses (a call whose result it needs, or null).
-    results: conv_id, call_id, content. Returns conv_id, depth, turn, call_id, role, message, status, errors; messages of a
-    conversation are in order by depth, turn, call_id and role. ``message`` is JSON with sorted keys and no white space.
+    results: conv_id, call_id, content. plain: conv_id, turn, role, content; all its rows are kept, with status ``ok``.
+    Returns conv_id, place, depth, turn, call_id, role, message, status, errors; messages of a conversation are in order by
+    place, depth, turn, call_id and role. ``place`` is the message's turn, or that of the last call it builds on if
+    that is later. ``message`` is JSON with sorted keys and no white space.
 
     status: ``ok``; ``invalid`` (see errors); ``unanswered`` (a call without result); ``orphan`` (a result without call);
     ``cycle`` (a call that needs its own result; depth is null). A null identifier matches nothing, so
@@ -98,6 +102,13 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     messages = F.array_compact(F.array(
         F.when(is_call, F.struct(F.lit("assistant").alias("role"), call.alias("message"))),
         F.when(F.col("answered"), F.struct(F.lit("tool").alias("role"), result.alias("message")))))
-    return linked.select("conv_id", "depth", "turn", "call_id", status.alias("status"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
-                         F.explode(messages).alias("m")).select("conv_id", "depth", "turn", "call_id", "m.role", "m.message", "status", "errors")
-
+    columns = ["conv_id", "place", "depth", "turn", "call_id", "role", "message", "status", "errors"]
+    none = F.array().cast("array<string>")
+    written = linked.withColumns({"place": F.coalesce("place", "turn"), "status": status, "errors": F.coalesce("errors", none)}).select(
+        *(c for c in columns if c not in ("role", "message")), F.explode(messages).alias("m")).select("*", "m.*").select(*columns)
+    if plain is None:
+        return written
+    said = F.concat(F.lit('{"content":'), quoted("content"), F.lit(',"role":'), quoted("role"), F.lit("}"))
+    return written.unionByName(plain.select(
+        "conv_id", F.col("turn").alias("place"), F.lit(0).cast("long").alias("depth"), "turn", F.lit(None).cast("string").alias("call_id"), "role",
+        said.alias("message"), F.lit("ok").alias("status"), none.alias("errors")))

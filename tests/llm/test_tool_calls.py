@@ -39,3 +39,15 @@ def test_long_chain_and_empty_tables(spark):
     none = spark.createDataFrame([], RESULTS)
     assert {r.call_id: r.depth for r in format_tool_calls(calls, none, tools).collect()} == {str(i): i for i in range(300)}
     assert format_tool_calls(calls.limit(0), none, tools).collect() == []
+
+
+def test_plain_messages_stand_between_calls(spark):
+    tools = spark.createDataFrame([("now", None, None, None)], TOOLS)
+    calls = spark.createDataFrame([(1, 2, "a", "now", "{}", "b"), (1, 4, "b", "now", "{}", None), (1, 6, "c", "now", "{}", None)], CALLS)
+    plain = spark.createDataFrame([(1, 0, "system", 'be "brief"'), (1, 1, "user", "hi"), (1, 5, "user", None), (2, 0, "user", "alone")],
+                                  "conv_id long, turn int, role string, content string")
+    rows = format_tool_calls(calls, spark.createDataFrame([(1, "a", "r")], RESULTS), tools, plain).collect()
+    rows.sort(key=lambda r: (r.conv_id, r.place, r.depth, r.turn, r.call_id or "", r.role))
+    assert [(r.turn, r.role) for r in rows] == [
+        (0, "system"), (1, "user"), (4, "assistant"), (2, "assistant"), (2, "tool"), (5, "user"), (6, "assistant"), (0, "user")]
+    assert rows[0].message == '{"content":"be \\"brief\\"","role":"system"}'
