@@ -1,10 +1,9 @@
 """Removal of long word passages that already occurred earlier in the corpus.
 
-The passages are found on a compacted De Bruijn graph. Its edges are windows of ``window`` words;
-edges that follow each other without a branch are compacted into one path before anything is
-shuffled, and joins on the paths' content find those that repeat. Only where paths meet at a
-branch (same k-mer, other content) are they opened into single edges and joined again. Every edge
-keeps its source coordinates (document, first word), which decide what came first.
+Windows of ``window`` words that follow each other and share their least k-mer form one run, so
+only runs are shuffled, and those with equal content repeat. Runs that share the k-mer but differ in content
+are opened into single windows and compared again. Every run keeps its source coordinates
+(document, first word), which decide what came first.
 """
 
 from __future__ import annotations
