@@ -30,7 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before, number = state, number + 1
-        edges = _small_star(_large_star(edges, state[0]))
+        upwards = _large_star(edges, state[0])
+        upwards.write.parquet(f"{path}-upwards")
+        edges = _small_star(spark.read.schema(upwards.schema).parquet(f"{path}-upwards"), state[0])
 
 
 def _large_star(edges: DataFrame, number: int) -> DataFrame:
@@ -40,8 +42,7 @@ def _large_star(edges: DataFrame, number: int) -> DataFrame:
     return around.where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    rest = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return rest.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+def _small_star(edges: DataFrame, number: int) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them; a node may have any share of all links."""
+    around = with_group_values(edges, ["a"], number, m=F.min("b"))
+    return around.select(F.expr("if(b = m, a, b)").alias("a"), F.col("m").alias("b")).distinct()
