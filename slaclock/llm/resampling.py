@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +77,11 @@ class Head:
 
     def features(self, words: list[bytes], fresh: int) -> np.ndarray:
         """Buckets of all runs of up to ``LONGEST`` words that end with one of the last ``fresh``."""
-        codes = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
+        codes = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         known, states = codes >= 0, self.alone[codes]
+        text = b" ".join(words)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+        starts = np.append(0, ends[:-1] + 1)
         found = []
         for more in range(LONGEST):
             if more:
@@ -93,8 +97,9 @@ class Head:
                 states[rest] = self.joined(states[rest], last[rest])
             first = max(0, len(words) - fresh - more)
             buckets = states[first:] % np.uint32(self.buckets)
-            for i in np.flatnonzero(~known[first:]).tolist():
-                buckets[i] = zlib.crc32(b" ".join(words[first + i:first + i + more + 1])) % self.buckets
+            rare = np.flatnonzero(~known[first:])
+            spans = zip(starts[first + rare].tolist(), ends[first + rare + more].tolist())
+            buckets[rare] = np.array([zlib.crc32(text[a:b]) for a, b in spans], np.uint32) % np.uint32(self.buckets)
             found.append(buckets)
         return np.concatenate(found)
 
@@ -193,7 +198,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, least_w
     gains = bucket_gains(bucket_totals(docs, head), bucket_totals(target, head))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     noise = F.floor(-1000 * F.log(-F.log((F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") + 0.5) / 2**32)))
-    scored = weigh(docs, head, gains).withColumn("score", F.col("weight") + noise)
+    scored = stored(weigh(docs, head, gains).withColumn("score", F.col("weight") + noise), "weighed")
     fits = F.col("n_words") >= least_words
     placed = numbered(scored, F.desc(fits), F.desc("score"), F.asc_nulls_last("doc_id"), "n_features", "weight")
     drawn = placed.where(fits).count() * percent // 100
