@@ -440,6 +440,12 @@ def ingest_issue_exports(spark: SparkSession, folder: str, out: str | None = Non
     return records
 
 
+def ingest_export_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed records of the raw export files that lie in ``folder``; large files are read by many tasks."""
+    from slaclock.sources import export_files
+    return export_files.ingest_export_folder(spark, folder, out or run_dir(spark, "ingest_folder"))
+
+
 def land_raw_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the Bronze landing table (one JSON text per record) and the rejected files."""
     from slaclock.sources import exports
