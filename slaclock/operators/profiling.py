@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slaclock.operators.selection import quantile, quantile_ranks, values_at_ranks
+
+QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -41,25 +44,27 @@ def describe_table(df: DataFrame) -> DataFrame:
 
     Only numeric columns that are not inside an array are described (struct
     members are reached by flattening first).  Quartiles interpolate linearly
-    between the two closest ranks.
+    between the two closest ranks; NaN counts as a value elsewhere but not in them. Their ranks are found by counting, so
+    no task gathers the values of a column.
     """
     flat = flatten_structs(df)
     numeric = [f.name for f in flat.schema.fields if isinstance(f.dataType, NUMERIC)]
-    aggs = []
-    for i, c in enumerate(numeric):
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
     if not numeric:
         return describe_text(flat)
-    stats = flat.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                      F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"),
-                      F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                      F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"))
-             for i, c in enumerate(numeric)]
-    return stats.select(F.explode(F.array(*items)).alias("d")).select("d.*")
+    numbers = flat.select(F.explode(F.array(*(F.struct(F.lit(i).alias("series"), F.col(f"`{c}`").cast("double").alias("x"))
+                                              for i, c in enumerate(numeric)))).alias("p")).select("p.*")
+    stats = {r.series: r for r in numbers.groupBy("series").agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"), F.min("x").alias("min"), F.max("x").alias("max"),
+        F.count_if(F.isnan("x")).alias("undefined")).collect()}
+    defined = {i: s["count"] - s.undefined for i, s in stats.items()}
+    values = values_at_ranks(numbers, {i: quantile_ranks(n, QUARTILES) for i, n in defined.items()})
+    rows = []
+    for i, name in enumerate(numeric):
+        s = stats.get(i)
+        quartiles = [quantile(values, i, defined.get(i, 0), q) for q in QUARTILES]
+        rows.append((name, s["count"], s["mean"], s["stddev"], s["min"], *quartiles, s["max"]) if s else (name, 0, *[None] * 7))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count long, mean double, stddev double, min double, p25 double, p50 double, p75 double, max double")
 
 
 def describe_text(df: DataFrame) -> DataFrame:
