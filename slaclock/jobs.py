@@ -527,6 +527,15 @@ def stream_breach_alerts(spark: SparkSession, folder: str, out: str | None = Non
                                         out or run_dir(spark, "stream_alerts"), FILES_PER_BATCH)
 
 
+def stream_overdue_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Alerts for work periods still unresolved at their deadline, by what had landed at that moment."""
+    from slaclock.session import table_glob
+    from slaclock.streaming import jobs as streams
+    ensure_utc(spark)
+    return streams.stream_overdue_alerts(spark, table_glob(folder, "issue_records"), _clock(spark, folder),
+                                         out or run_dir(spark, "stream_overdue"), FILES_PER_BATCH)
+
+
 def stream_ingest_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from slaclock.session import table_glob
     from slaclock.streaming import jobs as streams

@@ -21,6 +21,7 @@ from slaclock.operators.sla import EXCLUDED_STATUS, build_silver, score
 from slaclock.schemas import EXPORT_RECORD_COLUMNS, ISSUE_RECORD, ISSUE_RECORD_COLUMNS, SILVER, SILVER_COLUMNS
 from slaclock.session import path_exists
 from slaclock.sources.exports import ingest_issue_exports, rejected_files, with_layout
+from slaclock.streaming.overdue import overdue_alerts
 from slaclock.streaming.versions import (
     DELTA_COLUMNS, KEY_COLUMNS, VERSION_COLUMNS, contribution_history, version_changes, version_deltas, with_issue_key)
 
@@ -306,6 +307,14 @@ def stream_breach_alerts(spark: SparkSession, source: str, clock: BusinessClock,
         "id", "assignee_id", "priority", "created_at", "resolved_at", "resolution_hours", "sla_expected_hours")
 
 
+def stream_overdue_alerts(spark: SparkSession, source: str, clock: BusinessClock, out: str,
+                          max_files: int | None = None) -> DataFrame:
+    """One alert per period still open at its deadline; the sink's commit log delivers each once across restarts."""
+    alerts = overdue_alerts(issue_record_stream(spark, source, max_files), clock)
+    _run(alerts.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint")
+    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+
+
 def stream_ingest_exports(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Parse export files as they arrive; invalid files are reported without stopping the stream."""
     docs = export_doc_stream(spark, source, max_files)
