@@ -18,9 +18,9 @@ from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators import calendar as cal
 from slaclock.operators import reports as rep
 from slaclock.operators import sla, versions
-from slaclock.plans import sinks
+from slaclock.plans import sinks, snapshots
 from slaclock.schemas import ISSUE_RECORD_COLUMNS
-from slaclock.session import ensure_utc, path_exists, read_table, run_dir
+from slaclock.session import ensure_utc, read_table, run_dir
 from slaclock.sources import holidays as hol
 
 COUNTRY = "BR"
@@ -110,12 +110,13 @@ def dedupe_issue_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_issue_versions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge the landed records into the current-issue table at ``out`` (latest version per id) and return it."""
-    records, fresh = _records(spark, folder), run_dir(spark, "current_issues")
-    if out is None or not path_exists(spark, out):
-        return sinks.write_parquet(versions.merge_issue_versions(records), out or fresh)
-    merged = versions.upsert_current(spark.read.parquet(out), records)
-    return sinks.write_parquet(sinks.write_parquet(merged, fresh), out)  # a table cannot be read and replaced at once
+    """Merge the landed records into the current-issue table at ``out`` (latest version per id) and return it.
+
+    A run that is stopped leaves the table as it was; see ``slaclock.plans.snapshots`` for how to read it.
+    """
+    out = out or run_dir(spark, "current_issues")
+    merged = versions.upsert_current(snapshots.read_snapshot(spark, out), _records(spark, folder))
+    return snapshots.publish_snapshot(merged, out)
 
 
 def issue_version_history(spark: SparkSession, folder: str) -> DataFrame:
