@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ CAPACITY = 1024
 END_ID = 2
 OPEN_BINS = 8_192
 LOOKAHEAD = 32_768
+#: White space beyond the fast encoder's reach, and the length from which a text may hold it.
+LONG_SPACE, LONG_TEXT = re.compile(r"\s{100000}"), 100_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -36,8 +40,18 @@ def byte_encoder(path: str) -> Callable[[str], list[int]]:
     """Encodes as the byte-level tokenizer in ``path`` does without adding special tokens.
 
     Where ids follow the order of merges, as in most published vocabularies, a faster encoder over the same
-    vocabulary gives the same ids; otherwise the tokenizer itself is used.
+    vocabulary gives the same ids; otherwise, and for texts with very long white space, the tokenizer itself is used.
     """
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_file(path)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
+    def exact(text: str) -> list[int]:
+        return tokenizer().encode(text, add_special_tokens=False).ids
+
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     model, letters = spec["model"], byte_letters()
@@ -45,13 +59,10 @@ def byte_encoder(path: str) -> Callable[[str], list[int]]:
     merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
     plain = spec["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
     if not plain or spec["normalizer"] or merged != sorted(merged):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return exact
     ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: fast.encode(text, allowed_special="all")
+    return lambda text: exact(text) if len(text) >= LONG_TEXT and LONG_SPACE.search(text) else fast.encode(text, allowed_special="all")
 
 
 def pieces_of(path: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

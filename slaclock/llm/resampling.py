@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaclock.llm.tables import documents, stored
+from slaclock.llm.tables import documents, most_frequent, stored
 from slaclock.llm.wordblocks import word_blocks
 from slaclock.operators.numbering import numbered
 
@@ -131,16 +131,8 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(texts: DataFrame, most: int) -> list[str]:
-    """Up to ``most`` words, the most frequent first: all whose count exceeds that of the first class of counts that is too large."""
-    counts = stored(texts.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    classes = counts.groupBy(F.floor(8 * F.log2("n")).alias("class")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
-    total, least = 0, None
-    for row in sorted(classes, key=lambda r: -r["class"]):
-        total += row.words
-        if total > most:
-            break
-        least = row.least
-    return [] if least is None else [r.word for r in counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").collect()]
+    """The most frequent words, which are counted over all ``texts``."""
+    return most_frequent(texts.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), most)
 
 
 def bucket_totals(texts: DataFrame, head: Callable[[], Head]) -> np.ndarray:

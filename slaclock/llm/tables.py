@@ -68,3 +68,19 @@ def write_shared(spark: SparkSession, name: str, data: bytes) -> str:
     finally:
         out.close()
     return path
+
+
+def most_frequent(counts: DataFrame, most: int) -> list[str]:
+    """The most frequent words of ``counts`` (word, n), up to about ``most`` and never more.
+
+    Words are first counted by classes of similar n, and only those of the classes that fit are sent to the driver.
+    """
+    counts = stored(counts, "word-counts")
+    classes = counts.groupBy(F.floor(8 * F.log2("n")).alias("class")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
+    total, least = 0, None
+    for row in sorted(classes, key=lambda r: -r["class"]):
+        total += row.words
+        if total > most:
+            break
+        least = row.least
+    return [] if least is None else [r.word for r in counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").collect()]

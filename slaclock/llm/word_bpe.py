@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from slaclock.llm.lexicon import compile_lexicon, open_lexicon
 from slaclock.llm.packing import byte_letters
-from slaclock.llm.tables import documents, tokenizer_folder, write_shared
+from slaclock.llm.tables import documents, most_frequent, tokenizer_folder, write_shared
 from slaclock.llm.textarrays import slices
 
 LEXICON_WORDS = 65_536
@@ -164,7 +164,7 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
         yield passed()
 
     counted = docs.select("text").mapInArrow(task, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    return most_frequent(counted, limit)
 
 
 def share_lexicon(spark: SparkSession, tokenizer: str, words: list[str]) -> str:

@@ -92,3 +92,13 @@ def test_packer_closes_the_fullest_bin():
 def test_empty_tables(doc_rows):
     assert pack_documents(doc_rows([]), tokenizer("byte_bpe_50k.json")[0]).collect() == []
     assert encode_documents(doc_rows([]), tokenizer("word_bpe_49k.json")[0]).collect() == []
+
+
+def test_long_white_space_is_packed_as_the_library_encodes_it(doc_rows):
+    """A made-up text with two million spaces."""
+    path, library = tokenizer("byte_bpe_50k.json")
+    text = "a " + " " * 2_000_000 + "x"
+    want = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+    pieces = sorted(pack_documents(doc_rows([(1, text)]), path).collect(), key=lambda r: r.start)
+    assert [(r.length, r.ids_crc32) for r in pieces] == [(r.length, zlib.crc32(want[r.start:r.start + r.length])) for r in pieces]
+    assert sum(r.length for r in pieces) == len(want)

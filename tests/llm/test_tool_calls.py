@@ -1,6 +1,7 @@
 """Tool calls made up for the test: every status, the order, and canonical JSON."""
 
 import json
+import random
 
 from slaclock.llm.tool_calls import format_tool_calls
 
@@ -33,6 +34,40 @@ def test_messages(spark):
     assert [(r.call_id, r.role) for r in order] == [(c, role) for c in "yxz" for role in ("assistant", "tool")]
 
 
+def longest_paths(uses):
+    """Depth of each call by following all its needs; None if they lead into a cycle."""
+    def depth(call, above):
+        if call in above:
+            return None
+        below = [depth(u, above | {call}) for u in uses[call] if u in uses]
+        return None if None in below else 1 + max(below) if below else 0
+    return {call: depth(call, frozenset()) for call in uses}
+
+
+def test_calls_that_need_several_others(spark):
+    """Made-up calls: random needs in four conversations, some with cycles; parallel calls followed by one that needs them."""
+    rnd = random.Random(11)
+    tools = spark.createDataFrame([("now", None, None, None)], TOOLS)
+    talks = [{f"c{i}": [f"c{rnd.randrange(i)}" for _ in range(rnd.choice([0, 1, 1, 2, 3]) if i else 0)] for i in range(25)} for _ in range(4)]
+    talks[3] |= {"r": ["s", "c1"], "s": ["r"], "t": ["c2", "s"]}
+    talks.append({"join": ["left", "right", "gone"], "left": [], "right": ["left", "left"], "after": ["join"]})
+    rows = [(n, 50 - i, call, "now", "{}", needs) for n, talk in enumerate(talks) for i, (call, needs) in enumerate(talk.items())]
+    calls = spark.createDataFrame(rows, CALLS.replace("uses string", "uses array<string>"))
+    got = {(r.conv_id, r.call_id): r.depth for r in format_tool_calls(calls, spark.createDataFrame([], RESULTS), tools).collect()}
+    want = {(n, call): depth for n, talk in enumerate(talks) for call, depth in longest_paths(talk).items()}
+    assert got == want and None in want.values() and want[4, "after"] == 3
+
+
+def test_every_result_stays(spark):
+    """Made-up results that share an identifier or have none."""
+    tools = spark.createDataFrame([("now", None, None, None)], TOOLS)
+    calls = spark.createDataFrame([(1, 2, "a", "now", "{}", None)], CALLS)
+    results = spark.createDataFrame([(1, "a", "one"), (1, "a", "two"), (1, None, "three"), (1, None, "four"), (1, "a", "two")], RESULTS)
+    rows = [r for r in format_tool_calls(calls, results, tools).collect() if r.role == "tool"]
+    assert sorted((json.loads(r.message)["content"], r.status) for r in rows) == [
+        ("four", "orphan"), ("one", "ok"), ("three", "orphan"), ("two", "ok"), ("two", "ok")]
+
+
 def test_long_chain_and_empty_tables(spark):
     tools = spark.createDataFrame([("now", None, None, None)], TOOLS)
     calls = spark.createDataFrame([(1, 500 - i, str(i), "now", "{}", str(i - 1) if i else None) for i in range(300)], CALLS)
