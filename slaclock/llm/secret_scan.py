@@ -7,11 +7,12 @@ character after the one before. The logarithm of their ratio, averaged over a st
 from __future__ import annotations
 
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaclock.llm.columns import let
+from slaclock.llm.columns import blocks, let, running
 from slaclock.llm.tables import documents
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -58,23 +59,33 @@ def randomness(text: Column, ratios: list[float]) -> Column:
     return total / (F.length(text) - 1)
 
 
-def located(text: Column, pattern: str, kind: str, keep: Column | None = None) -> Column:
+def located(text: Column, pattern: str, kind: str) -> Column:
     """Spans (start, kind, end, value) of all matches of a pattern; ``end`` is exclusive."""
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    number = F.lit(KINDS.index(kind))
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(2 if kind == "assign" else 0))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    def walk(found: Column) -> Column:
-        step = lambda acc, m: let(acc["at"] + F.length(m["gap"]), lambda start: F.struct(
-            (start + F.length(m["match"])).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                start.alias("start"), number.alias("kind"), (start + F.length(m["match"])).alias("end"), m["value"].alias("value")))).alias("spans")))
+    def spans(found: Column) -> Column:
         # Matches and the text between them alternate, which gives each match its place.
-        return F.aggregate(found, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])
+        ends = running(F.transform(found, lambda m: F.length(m["gap"]) + F.length(m["match"])), operator.add)
+        return F.zip_with(found, ends, lambda m, end: F.struct(
+            (end - F.length(m["match"])).cast("int").alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.cast("int").alias("end"), m["value"].alias("value")))
 
     joined = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), groups.alias("value"))
-    return F.when(text.rlike(pattern), walk(F.filter(joined, lambda m: m["match"].isNotNull()))).otherwise(empty)
+    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), let(F.filter(joined, lambda m: m["match"].isNotNull()), spans)).otherwise(empty)
+
+
+def apart_from(assigned: Column, others: Column) -> Column:
+    """Those of ``others`` that touch no span of ``assigned``; the spans of each array are in order and apart from each other."""
+    def judged(spans: Column) -> Column:
+        is_other = lambda s: s["kind"] == KINDS.index("random")
+        reached = running(F.transform(spans, lambda s: F.when(is_other(s), 0).otherwise(s["end"])), F.greatest)
+        following = lambda i: F.get(spans, i + 1)
+        free = F.transform(F.arrays_zip(spans.alias("span"), reached.alias("reached")), lambda x, i: F.when(
+            is_other(x["span"]) & (x["reached"] <= x["span"]["start"])
+            & F.coalesce(is_other(following(i)) | (following(i)["start"] >= x["span"]["end"]), F.lit(True)), x["span"]))
+        return F.array_compact(free)
+    return F.when(F.size(assigned) == 0, others).otherwise(let(F.sort_array(F.concat(assigned, others)), judged))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -88,42 +99,53 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     docs = docs.drop("secrets")
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(located(text, ASSIGNED, "assign"), lambda s: F.length(s["value"]) >= 6)
-    base = F.concat(assigned, located(text, ACCESS_KEY, "access"), located(text, HEXADECIMAL, "hex"))
-
-    def with_random(known: Column) -> Column:
-        free = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        others = F.filter(located(text, STRING, "random"), lambda s: free(s) & (randomness(s["value"], ratios) > LEAST_RATIO))
-        return F.sort_array(F.concat(known, others))
-
-    return docs.withColumn("secrets", let(base, with_random))
+    # Keys and hexadecimal numbers lie within one string, so the string itself tells whether it holds any.
+    known = F.lit(f"{ACCESS_KEY}|{HEXADECIMAL}")
+    others = F.filter(located(text, STRING, "random"), lambda s: ~F.rlike(s["value"], known) & (randomness(s["value"], ratios) > LEAST_RATIO))
+    return docs.withColumn("secrets", let(assigned, lambda found: F.sort_array(F.concat(
+        found, located(text, ACCESS_KEY, "access"), located(text, HEXADECIMAL, "hex"), apart_from(found, others)))))
 
 
 def redact_secrets(found: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``found`` (see ``find_secrets``) with each secret in ``text`` replaced by ``mask``, without ``secrets``."""
-    def cut(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        gap = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(acc["out"], gap, F.lit(mask))).otherwise(acc["out"]).alias("out"))
+    text = F.col("text")
+
+    def masked(spans: Column) -> Column:
+        """The text up to the last of some neighbouring spans, from where the spans before them end."""
+        base, end = F.get(spans, F.lit(0))["before"], F.get(spans, F.size(spans) - 1)["reached"]
+        piece = F.substring(text, base + 1, end - base)
+        return let(piece, lambda p: F.array_join(F.transform(spans, lambda s: F.when(
+            s["start"] >= s["before"], F.concat(F.substring(p, s["before"] - base + 1, s["start"] - s["before"]), F.lit(mask))).otherwise("")), ""))
 
-    rest = lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text")))
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
-    return found.withColumn("text", F.when(F.size("secrets") == 0, F.col("text")).otherwise(clean)).drop("secrets")
+    def clean(reached: Column) -> Column:
+        spans = F.transform("secrets", lambda s, i: F.struct(
+            s["start"].alias("start"), F.coalesce(F.get(reached, i - 1), F.lit(0)).cast("int").alias("before"), F.get(reached, i).cast("int").alias("reached")))
+        rest = F.substring(text, F.get(reached, F.size(reached) - 1).cast("int") + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks(spans), masked), ""), rest)
+
+    hidden = let(running(F.transform("secrets", lambda s: s["end"]), F.greatest), clean)
+    return found.withColumn("text", F.when(F.size("secrets") == 0, text).otherwise(hidden)).drop("secrets")
 
 
 def labelled_strings(docs: DataFrame, bound: int = SAMPLE) -> DataFrame:
-    """(text, secret) samples from about ``bound`` documents, chosen by a hash of their id.
+    """(text, secret) samples from about ``bound`` documents, chosen by a hash of their id and text.
 
-    Values that a pattern proves to be secret are the random strings; words and identifiers without digits are the ordinary ones.
+    Random strings are access keys found in the texts and digests in letters of the whole alphabet. Ordinary ones are words, and the
+    identifiers that programs make of them: with numbers, dates, paths and UUIDs.
     """
     scale = 1_000_000
     part = min(scale, scale * bound // max(docs.count(), 1) + 1)
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < part).where("text is not null")
-    text = F.col("text")
-    value = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    secret = chosen.select(F.explode(F.concat(value(HEXADECIMAL), value(ACCESS_KEY))).alias("text"), F.lit(True).alias("secret"))
-    ordinary = chosen.select(F.explode(value("[A-Za-z_-]{5,}")).alias("text"), F.lit(False).alias("secret"))
-    return secret.unionAll(ordinary)
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(scale)) < part).where("text is not null")
+    words = F.regexp_extract_all("text", F.lit("[A-Za-z_-]{5,}"), F.lit(0))
+    number = lambda w: F.abs(F.xxhash64(w) % 10**12).cast("string")
+    date = lambda w: F.date_format(F.timestamp_seconds(F.lit(1_500_000_000) + F.pmod(F.hash(w), F.lit(400_000_000))), "yyyyMMdd'T'HHmmss")
+    uuid = lambda w: F.regexp_replace(F.md5(w), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    made = lambda w: F.array(w, F.concat(w, F.lit("-"), F.substring(number(w), 1, 5), F.lit("-"), w), F.concat(number(w), number(F.upper(w))),
+                             F.concat(date(w), F.lit("-"), date(F.upper(w))), F.concat(w, F.lit("/"), date(w), F.lit("_"), w), uuid(w))
+    ordinary = chosen.select(F.explode(F.flatten(F.transform(words, made))).alias("text"), F.lit(False).alias("secret"))
+    digest = F.regexp_replace(F.base64(F.unhex(F.sha2("text", 256))), "[=\\s]", "")
+    keys = F.regexp_extract_all("text", F.lit(ACCESS_KEY), F.lit(0))
+    return chosen.select(F.explode(F.concat(keys, F.array(digest))).alias("text"), F.lit(True).alias("secret")).unionAll(ordinary)
 
 
 def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,3 +73,24 @@ def test_redaction(spark, doc_rows):
     assert got == {1: "a [SECRET]\" b", 2: None, 3: "plain"}
     none = doc_rows([])
     assert find_secrets(none, learn_ratios(labelled_strings(none))).collect() == quality_ledger(none).collect() == []
+
+
+def test_many_secrets_in_one_text(spark, doc_rows):
+    """A made-up text of 100,000 hexadecimal values and passwords; it must not take time with the square of their number."""
+    text = " ".join(f"{i:024x}" if i % 2 else f"é token={i:09d}" for i in range(100_000))
+    rows = redact_documents(doc_rows([(1, text)])).collect()
+    assert rows[0].text == " ".join("[SECRET]" if i % 2 else "é [SECRET]" for i in range(100_000))
+
+
+def test_identifiers_are_told_from_random_keys(spark, doc_rows, sf01):
+    """Made-up keys and identifiers; only the keys may be marked, and none that an assignment covers counts twice."""
+    rnd = random.Random(8)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rnd.choice(alphabet) for _ in range(rnd.choice([24, 32, 40]))) for _ in range(200)]
+    plain = ["12345678901234567890", "products/item-12345-blue-shoes", "20240115T103000-20240116T103000", "123e4567-e89b-12d3-a456-426614174000",
+             "2024-01-15T10-30-00-backup", "getElementsByClassName/internal", "token=" + keys[0] + "." + keys[1]]
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    ratios = learn_ratios(labelled_strings(docs))
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in find_secrets(doc_rows(list(enumerate(plain + keys))), ratios).collect()}
+    assert [found[i] for i in range(len(plain))] == [[]] * 6 + [[0]]
+    assert sum(found[len(plain) + i] == [3] for i in range(len(keys))) >= 198
