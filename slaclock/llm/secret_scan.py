@@ -22,7 +22,8 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 STRING = r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{20,}+(?![\p{L}\p{N}])"
 KINDS = ("assign", "access", "hex", "random")
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-SAMPLE = 5_000
+#: Documents that the models learn from, and words of each that identifiers are made of.
+SAMPLE, NAMED = 5_000, 5
 LEAST_RATIO = 0.7
 
 
@@ -131,7 +132,7 @@ def labelled_strings(docs: DataFrame, bound: int = SAMPLE) -> DataFrame:
     """(text, secret) samples from about ``bound`` documents, chosen by a hash of their id and text.
 
     Random strings are access keys found in the texts and digests in letters of the whole alphabet. Ordinary ones are words, and the
-    identifiers that programs make of them: with numbers, dates, paths and UUIDs.
+    identifiers that programs make of them: with numbers, dates, paths and UUIDs, for ``NAMED`` words of each document.
     """
     scale = 1_000_000
     part = min(scale, scale * bound // max(docs.count(), 1) + 1)
@@ -140,9 +141,9 @@ def labelled_strings(docs: DataFrame, bound: int = SAMPLE) -> DataFrame:
     number = lambda w: F.abs(F.xxhash64(w) % 10**12).cast("string")
     date = lambda w: F.date_format(F.timestamp_seconds(F.lit(1_500_000_000) + F.pmod(F.hash(w), F.lit(400_000_000))), "yyyyMMdd'T'HHmmss")
     uuid = lambda w: F.regexp_replace(F.md5(w), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    made = lambda w: F.array(w, F.concat(w, F.lit("-"), F.substring(number(w), 1, 5), F.lit("-"), w), F.concat(number(w), number(F.upper(w))),
+    made = lambda w: F.array(F.concat(w, F.lit("-"), F.substring(number(w), 1, 5), F.lit("-"), w), F.concat(number(w), number(F.upper(w))),
                              F.concat(date(w), F.lit("-"), date(F.upper(w))), F.concat(w, F.lit("/"), date(w), F.lit("_"), w), uuid(w))
-    ordinary = chosen.select(F.explode(F.flatten(F.transform(words, made))).alias("text"), F.lit(False).alias("secret"))
+    ordinary = chosen.select(F.explode(F.concat(words, F.flatten(F.transform(F.slice(words, 1, NAMED), made)))).alias("text"), F.lit(False).alias("secret"))
     digest = F.regexp_replace(F.base64(F.unhex(F.sha2("text", 256))), "[=\\s]", "")
     keys = F.regexp_extract_all("text", F.lit(ACCESS_KEY), F.lit(0))
     return chosen.select(F.explode(F.concat(keys, F.array(digest))).alias("text"), F.lit(True).alias("secret")).unionAll(ordinary)
