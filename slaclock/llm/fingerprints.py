@@ -96,6 +96,46 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(task, StructType([*docs.schema.fields]).add("fingerprint", "string"))
 
 
+def anchors(docs: DataFrame) -> DataFrame:
+    """(doc_id, kmer, nth, at): every syncmer of each text with its byte position; ``nth`` counts those that repeat in the text."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                text, at, kmers = syncmers(part.column("text"))
+                order = np.lexsort((at, kmers, text))
+                text, at, kmers = text[order], at[order], kmers[order]
+                first = np.append(True, (text[1:] != text[:-1]) | (kmers[1:] != kmers[:-1]))[:len(text)]
+                nth = np.arange(len(text)) - np.maximum.accumulate(np.where(first, np.arange(len(text)), 0))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(kmers.view(np.int64)), pa.array(nth), pa.array(at)],
+                                                 names=["doc_id", "kmer", "nth", "at"])
+
+    return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {id_type}, kmer long, nth long, at long")
+
+
+def shared_stretches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Where the texts of given ``pairs`` (left, right: values of ``doc_id``) agree: left, right, left_start, right_start, length in bytes.
+
+    Equal syncmers are joined and chained where their positions differ by the same number. A syncmer depends on its own bytes alone, so every
+    stretch of ``KMER + 2 * INNER`` equal bytes holds one; a reported stretch is equal throughout and may miss up to
+    ``KMER - INNER`` bytes at either end. What a text repeats is matched in the order of its occurrences.
+
+    Pairs with a null or unknown id and texts that are null or short give no rows; repeated pairs count once. Ids in ``pairs`` must name one text each.
+    """
+    wanted = pairs.select("left", "right").where("left is not null and right is not null").distinct()
+    used = wanted.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
+    found = stored(anchors(docs.join(used, "doc_id", "left_semi")), "anchors")
+    side = lambda name: found.select(F.col("doc_id").alias(name), "kmer", "nth", F.col("at").alias(f"{name}_start"))
+    met = wanted.join(side("left"), "left").join(side("right"), ["right", "kmer", "nth"]).withColumn("shift", F.col("right_start") - F.col("left_start"))
+    line = Window.partitionBy("left", "right", "shift").orderBy("left_start")
+    apart = F.coalesce(F.col("left_start") - F.lag("left_start").over(line) > KMER - INNER, F.lit(True))
+    chained = met.withColumn("new", apart.cast("int")).withColumn("stretch", F.sum("new").over(line))
+    return chained.groupBy("left", "right", "shift", "stretch").agg(
+        F.min("left_start").alias("left_start"), F.min("right_start").alias("right_start"),
+        (F.max("left_start") - F.min("left_start") + KMER).alias("length")).drop("shift", "stretch")
+
+
 RESULT = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
 
