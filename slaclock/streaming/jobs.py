@@ -23,7 +23,7 @@ from slaclock.session import path_exists
 from slaclock.sources.exports import ingest_issue_exports, rejected_files, with_layout
 from slaclock.streaming.overdue import overdue_alerts
 from slaclock.streaming.versions import (
-    DELTA_COLUMNS, KEY_COLUMNS, VERSION_COLUMNS, contribution_history, version_changes, version_deltas, with_issue_key)
+    DELTA_COLUMNS, KEY_COLUMNS, VERSION_COLUMNS, contribution_changes, version_changes, with_issue_key)
 
 VERSION_TAGS = [f"_v_{c}" for c in VERSION_COLUMNS]
 GROUP_LOG = T.StructType([T.StructField("grp", T.StringType())]
@@ -217,7 +217,7 @@ def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: s
     A period expands to one Gold row per assignee element (at least one), so
     its contribution is that count when the period is in Gold, else zero.  A
     record without periods gives one empty marker entry, so that it still
-    supersedes the previous version.  ``arrival`` is the micro-batch time.
+    supersedes the previous version.
     """
     pairs = records.select("*", F.posexplode_outer("timestamps").alias("_pi", "_p"))
     pairs = pairs.withColumn("_rt", F.col("_p.resolved_at")).withColumn("_ct", F.col("_p.created_at"))
@@ -227,24 +227,23 @@ def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: s
     in_gold = F.col("resolved_at").isNotNull() & F.coalesce(F.col("status") != F.lit(EXCLUDED_STATUS), F.lit(False))
     w = F.when(in_gold, assignees).otherwise(F.lit(0).cast("long"))
     zero = F.lit(0).cast("long")
-    entry = F.struct(
-        F.struct(*VERSION_COLUMNS).alias("v"), F.current_timestamp().alias("arrival"),
-        F.coalesce(F.col("_pi"), F.lit(-1)).alias("pos"), F.col(group_col).alias("grp"),
-        w.alias("r"), F.when(F.col("id").isNotNull(), w).otherwise(zero).alias("i"),
-        F.when(F.col("sla_met"), w).otherwise(zero).alias("m"),
-        F.when(~F.col("sla_met"), w).otherwise(zero).alias("f"),
-        (w * hundredths_of(F.col("resolution_hours"))).alias("h"))
-    return with_issue_key(scored).select(*KEY_COLUMNS, entry.alias("e"))
+    # Records without an id are issues of their own.
+    key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat_ws(" ", F.lit("record"), "record_no", "source_file"))
+    return scored.select(
+        key.alias("key"), F.coalesce(F.unix_micros("exported_at"), zero).alias("exported"), F.coalesce("source_file", F.lit("")).alias("file"),
+        F.coalesce(F.col("record_no").cast("long"), F.lit(-1)).alias("number"), F.coalesce(F.col("_pi"), F.lit(-1)).alias("pos"), F.col(group_col).alias("grp"),
+        w.alias("rows"), F.when(F.col("id").isNotNull(), w).otherwise(zero).alias("ids"),
+        F.when(F.col("sla_met"), w).otherwise(zero).alias("met"), F.when(~F.col("sla_met"), w).otherwise(zero).alias("failed"),
+        F.coalesce(w * hundredths_of(F.col("resolution_hours")), zero).alias("sum_h"))
 
 
 def _live_aggregate(spark: SparkSession, source: str, clock: BusinessClock, out: str, group_col: str,
                     max_files: int | None) -> DataFrame:
     """Group totals over current Gold rows, maintained from per-batch version deltas."""
-    history = contribution_history(_contribution_entries(issue_record_stream(spark, source, max_files), clock,
-                                                         group_col))
+    changes = contribution_changes(_contribution_entries(issue_record_stream(spark, source, max_files), clock, group_col))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = version_deltas(batch)
+        deltas = batch.groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
         previous = _read_log(spark, f"{out}/groups", GROUP_LOG).where(F.col("batch") < batch_id)
         last = previous.agg(F.max("batch")).first()[0]
         merged = deltas
@@ -254,7 +253,7 @@ def _live_aggregate(spark: SparkSession, source: str, clock: BusinessClock, out:
         # Groups that fell to zero stay in the log, so that a table without rows replaces the one before.
         merged.write.mode("overwrite").parquet(_batch_path(f"{out}/groups", batch_id))
 
-    _run(history.writeStream.foreachBatch(write), f"{out}/checkpoint", "update")
+    _run(changes.writeStream.foreachBatch(write), f"{out}/checkpoint", "update")
     return latest_groups(spark, out)
 
 

@@ -4,16 +4,20 @@ Records are keyed by issue id; a record with a null id is its own key
 (source_file, record_no).  A record becomes current only when its version
 (exported_at, source_file, record_no) is greater than the current one, so late
 files are applied whenever they land, older versions arriving later change
-nothing, and repeats change nothing.  All state lives in Spark's state store
-through native streaming aggregations.  No watermark is used: the state is the
+nothing, and repeats change nothing.  All state lives in Spark's state store.
+No watermark is used: the state is the
 current-issue table itself and must not forget issues (use the RocksDB state
 store provider at scale).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 KEY_COLUMNS = ["id", "_nk_file", "_nk_no"]
 VERSION_COLUMNS = ["exported_at", "source_file", "record_no"]
@@ -43,53 +47,34 @@ def version_changes(records: DataFrame) -> DataFrame:
             .select("_r.*"))
 
 
-# -- Gold contributions with retraction: native state, diffed per batch ---------------------
-
-CONTRIB_FIELDS = ["r", "i", "m", "f", "h"]  # rows, rows with id, met, failed, hundredths of hours
-
-
-def contribution_history(entries: DataFrame) -> DataFrame:
-    """Per issue key, every contribution entry seen so far (streaming, update mode).
-
-    ``entries`` holds one row per work period of every arriving record (a
-    record without periods gives one empty marker), with the key columns and a
-    struct ``e`` of (v: version, arrival: batch time, pos, grp, r, i, m, f, h).
-    The state of a key is its short history (versions x periods of one
-    issue), kept by Spark's state store.
-    """
-    return entries.groupBy(*KEY_COLUMNS).agg(F.collect_list("e").alias("hist"))
-
+# -- Gold contributions with retraction: one contribution per issue in keyed state ---------
 
 DELTA_COLUMNS = ["rows", "ids", "met", "failed", "sum_h"]
-
-
-def version_deltas(history: DataFrame) -> DataFrame:
-    """Signed Gold contributions per group for keys whose current version changed in this batch.
-
-    ``history`` is one micro-batch of ``contribution_history``.  Entries of
-    this batch carry the newest arrival time; the version current before the
-    batch is the greatest among older entries.  The new version's entries are
-    added and the old version's subtracted; copies of a record landed twice
-    collapse with ``array_distinct``.  Runs on a static batch, JVM-side.
+CONTRIBUTION = "grp string, " + ", ".join(f"{c} long" for c in DELTA_COLUMNS)
+KNOWN = f"exported long, file string, number long, {CONTRIBUTION}"
+
+
+def _replaced(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What an issue's newest version adds to its group and what the one before takes away; nothing if no newer one came."""
+    rows = pd.concat(list(frames))
+    order = ["exported", "file", "number"]
+    exported, file, number = max(zip(*(rows[c] for c in order)))
+    known = state.get if state.exists else None
+    if known and (exported, file, number) <= tuple(known[:3]):
+        return
+    # A record that landed twice counts once; all periods of a version lie in one group.
+    current = rows[(rows["exported"] == exported) & (rows["file"] == file) & (rows["number"] == number)].drop_duplicates("pos")
+    added = (current["grp"].iloc[0], *(int(current[c].sum()) for c in DELTA_COLUMNS))
+    state.update((int(exported), file, int(number), *added))
+    changes = [added] if known is None else [added, (known[3], *(-x for x in known[4:]))]
+    yield pd.DataFrame(changes, columns=["grp", *DELTA_COLUMNS])
+
+
+def contribution_changes(entries: DataFrame) -> DataFrame:
+    """Stream of signed changes to the group totals (grp and ``DELTA_COLUMNS``), in update mode.
+
+    ``entries`` holds one row per work period of every arriving record (a record without periods gives one of zeros): key, exported,
+    file and number (its version), pos, grp and ``DELTA_COLUMNS``. The state of an issue is its current version's contribution,
+    however many versions there were.
     """
-    h = F.col("hist")
-    step = history.select(
-        "hist", F.array_max(F.transform(h, lambda e: e["arrival"])).alias("_now"),
-        F.array_max(F.transform(h, lambda e: e["v"])).alias("_vn"))
-    step = step.select("*", F.array_max(F.transform(
-        F.filter(h, lambda e: e["arrival"] < F.col("_now")), lambda e: e["v"])).alias("_vo"))
-    changed = step.where(F.col("_vo").isNull() | (F.col("_vn") > F.col("_vo")))
-
-    def entries_of(version, older_only):
-        def keep(e):
-            cond = e["v"] == version
-            return (cond & (e["arrival"] < F.col("_now"))) if older_only else cond
-        return F.array_distinct(F.transform(F.filter(h, keep), lambda e: F.struct(
-            e["pos"].alias("pos"), e["grp"].alias("grp"), *[e[c].alias(c) for c in CONTRIB_FIELDS])))
-
-    plus = changed.select(F.lit(1).alias("sign"), F.explode(entries_of(F.col("_vn"), False)).alias("x"))
-    minus = changed.where(F.col("_vo").isNotNull()).select(
-        F.lit(-1).alias("sign"), F.explode(entries_of(F.col("_vo"), True)).alias("x"))
-    signed = plus.unionByName(minus)
-    return signed.groupBy(F.col("x.grp").alias("grp")).agg(
-        *[F.sum(F.col("sign") * F.col(f"x.{c}")).alias(n) for c, n in zip(CONTRIB_FIELDS, DELTA_COLUMNS)])
+    return entries.groupBy("key").applyInPandasWithState(_replaced, CONTRIBUTION, KNOWN, "update", GroupStateTimeout.NoTimeout)

@@ -3,6 +3,7 @@ must end with exactly the batch results."""
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from slaclock.operators import reports as rep
 from slaclock.operators import sla, versions
 from slaclock.sources import exports
 from slaclock.streaming import jobs as streams
+from slaclock.streaming.versions import _replaced
 from tests.helpers import norm
 
 
@@ -145,3 +147,21 @@ def test_silver_compaction(spark, landed, clock):
     assert norm(got.collect()) == norm(want.collect())
     streams.compact_silver(spark, out)
     assert norm(streams.silver_table(spark, out).collect()) == norm(want.collect())
+
+
+def test_state_holds_one_contribution_however_many_versions_came():
+    """Made-up versions of one issue; batches come in any order, and only newer versions change the totals."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, total = State(), {}
+    for version in [3, 1, 5, 5, 4, *range(6, 60)]:
+        row = {"exported": version, "file": "f", "number": 0, "pos": 0, "grp": "ab"[version % 2], "rows": 1, "ids": 1, "met": 0, "failed": 1, "sum_h": version}
+        for changes in _replaced(("id A-1",), iter([pd.DataFrame([row, row])]), state):
+            for change in changes.itertuples(index=False):
+                total[change.grp] = total.get(change.grp, 0) + change.sum_h
+    assert len(state.get) == 9 and state.get[:4] == (59, "f", 0, "b")
+    assert total == {"a": 0, "b": 59}
