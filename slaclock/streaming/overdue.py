@@ -21,6 +21,8 @@ from slaclock.operators.sla import sla_target
 from slaclock.operators.versions import VERSION_KEY
 
 MILLISECOND = 1_000
+PERIOD = ("created", "due", "priority", "hours")
+COLUMNS = ("landed", "exported", "file", "number", "open", *PERIOD)
 ALERT = "id string, created long, priority string, sla_expected_hours int, due long, alerted long"
 
 
@@ -54,14 +56,18 @@ def alerts_of_issue(key: tuple[str], frames: Iterator[pd.DataFrame], state: Grou
                     alerts.append((key[0], period["created"], period["priority"], period["hours"], period["due"], at))
 
     if not state.hasTimedOut:
-        rows = pd.concat(list(frames))
-        for landed, together in rows.groupby("landed"):
+        # Plain lists: an issue has few rows, for which pandas operations take far longer.
+        landings: dict[int, dict[tuple, dict[int, dict]]] = {}
+        for frame in frames:
+            for landed, exported, file, number, is_open, *period in zip(*(frame[c].tolist() for c in COLUMNS)):
+                periods = landings.setdefault(landed, {}).setdefault((exported, file, number), {})
+                if is_open:
+                    periods.setdefault(period[0], dict(zip(PERIOD, period)))
+        for landed, versions in sorted(landings.items()):
             pass_time(landed)
-            version, newest = max(together.groupby(["exported", "file", "number"]), key=lambda group: group[0])
-            version = [int(version[0]), version[1], int(version[2])]
-            if known["version"] is None or version > known["version"]:
-                periods = newest.loc[newest["open"], ["created", "due", "priority", "hours"]].drop_duplicates("created")
-                known |= {"version": version, "since": int(landed), "open": periods.to_dict("records")}
+            version = max(versions)
+            if known["version"] is None or list(version) > known["version"]:
+                known |= {"version": list(version), "since": landed, "open": list(versions[version].values())}
     # The watermark lies a millisecond before the last landing time, which itself counts as passed.
     watermark = state.getCurrentWatermarkMs()
     pass_time((watermark + 2) * MILLISECOND)

@@ -56,16 +56,16 @@ KNOWN = f"exported long, file string, number long, {CONTRIBUTION}"
 
 def _replaced(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """What an issue's newest version adds to its group and what the one before takes away; nothing if no newer one came."""
-    rows = pd.concat(list(frames))
-    order = ["exported", "file", "number"]
-    exported, file, number = max(zip(*(rows[c] for c in order)))
+    # Plain lists: an issue has few rows, for which pandas operations take far longer.
+    rows = [row for frame in frames for row in zip(*(frame[c].tolist() for c in ["exported", "file", "number", "pos", "grp", *DELTA_COLUMNS]))]
+    version = max(row[:3] for row in rows)
     known = state.get if state.exists else None
-    if known and (exported, file, number) <= tuple(known[:3]):
+    if known and version <= tuple(known[:3]):
         return
     # A record that landed twice counts once; all periods of a version lie in one group.
-    current = rows[(rows["exported"] == exported) & (rows["file"] == file) & (rows["number"] == number)].drop_duplicates("pos")
-    added = (current["grp"].iloc[0], *(int(current[c].sum()) for c in DELTA_COLUMNS))
-    state.update((int(exported), file, int(number), *added))
+    current = {row[3]: row[4:] for row in rows if row[:3] == version}.values()
+    added = (next(iter(current))[0], *(sum(column) for column in list(zip(*current))[1:]))
+    state.update((*version, *added))
     changes = [added] if known is None else [added, (known[3], *(-x for x in known[4:]))]
     yield pd.DataFrame(changes, columns=["grp", *DELTA_COLUMNS])
 
