@@ -1,10 +1,8 @@
 """Removal of byte strings that occur more than once in the corpus.
 
-Sampled suffixes are sorted instead of all: each run of neighbouring 200-byte strings is represented
-by the suffix at its least k-mer. Spark's external sort (sorted spills, merged through a priority
-queue) brings equal suffix tuples together, and what the sort decides for a sampled suffix is induced
-for the strings around it. Where tuples agree only in part, the runs are cut shorter and sorted
-again, down to single strings. So a shard may be far larger than memory.
+Neighbouring 200-byte strings that share their least k-mer form one run, which is hashed as a whole. Runs with equal hashes repeat; runs that
+share the k-mer alone are cut shorter and compared again, down to single strings. Only hashes and places are shuffled and
+sorted by Spark, which spills to disk, so the corpus may be far larger than memory.
 """
 
 from __future__ import annotations
