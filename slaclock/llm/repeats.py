@@ -10,7 +10,9 @@ So only runs are shuffled, one row for several windows:
 * all others hold no repeated window.
 
 Repeats inside a task's batch are settled before the shuffle, so a passage found in a third of all
-documents sends one row per batch, not one per document.
+documents sends one row per batch, not one per document. A phrase found in a third of all documents, each time in
+other company, names very many different runs. Such k-mers are found first; their runs are compared by content alone,
+which spreads them over all tasks, and always split.
 
 Doc and key name a text; a place packs (start, windows - 1, distance to the k-mer) into one long, ordered by start.
 """
@@ -32,6 +34,8 @@ from slaclock.llm.textarrays import (
 
 RUNS = "anchor long, path long, doc long, key long, place long"
 POSITION_BITS = 26
+#: A k-mer that names at least one in this many of all runs is frequent, so there are at most so many frequent k-mers.
+FREQUENT = 1_000
 
 
 @dataclass(frozen=True)
@@ -159,6 +163,31 @@ def find_runs(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return task
 
 
+def count_frequent(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Different runs of each batch: how many there are (anchor null), and how many each k-mer frequent in the batch names.
+
+    Whatever names more than two in ``FREQUENT`` of all runs is frequent in batches that hold at least half of them.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                *_, anchor, path = runs_of(Units(part.column("text"), rule.unit), rule)
+                named, n = np.unique(anchor[np.unique(path, return_index=True)[1]], return_counts=True)
+                often = n * FREQUENT >= n.sum()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([None, *named[often].view(np.int64).tolist()], pa.int64()),
+                    pa.array([int(n.sum()), *n[often].tolist()], pa.int64())], names=["anchor", "n"])
+    return task
+
+
+def frequent_kmers(texts: DataFrame, rule: Rule) -> DataFrame:
+    """(anchor): the k-mers that name a large share of all runs, at most ``FREQUENT`` of them."""
+    counts = stored(texts.select("text").mapInArrow(count_frequent(rule), "anchor long, n long"), "frequent-kmers")
+    total = counts.where("anchor is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    named = counts.where("anchor is not null").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return named.where(F.col("n") * FREQUENT >= total).select("anchor")
+
+
 def split_runs(rule: Rule, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut the listed runs of each text into runs of at most ``width`` windows, aligned to their k-mer."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +219,18 @@ def split_runs(rule: Rule, width: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return task
 
 
+def apart(runs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``runs`` where those named by a frequent k-mer go by their content instead and are marked ``spread``."""
+    marked = runs.join(F.broadcast(frequent.withColumn("spread", F.lit(True))), "anchor", "left")
+    return marked.withColumn("spread", F.coalesce("spread", F.lit(False)) & F.col("path").isNotNull()).withColumn(
+        "anchor", F.when(F.col("spread"), F.col("path")).otherwise(F.col("anchor")))
+
+
 def compared(rule: Rule, runs: DataFrame) -> DataFrame:
-    """(doc, key, place, repeated): runs that repeat as a whole, and one of each kind that must be split."""
+    """(doc, key, place, repeated, split): runs that repeat as a whole, and one of each kind that must be split.
+
+    Runs marked ``spread`` are apart from others of their k-mer, so they count as unlike them.
+    """
     alike = Window.partitionBy("anchor", "path")
     group = Window.partitionBy("anchor")
     ordered = alike.orderBy("doc", "key", "place")
@@ -200,7 +239,7 @@ def compared(rule: Rule, runs: DataFrame) -> DataFrame:
                | (F.min("key").over(alike) != F.max("key").over(alike))
                | (F.min("place").over(alike) != F.max("place").over(alike)))
     rows = rows.withColumn("found", F.col("nth") > 1 if rule.keep_first else several)
-    rows = rows.withColumn("mixed", F.min("path").over(group) != F.max("path").over(group))
+    rows = rows.withColumn("mixed", F.col("spread") | (F.min("path").over(group) != F.max("path").over(group)))
     out = rows.where("path is null or found or (mixed and nth = 1)")
     flags = F.when(F.col("path").isNull() | F.col("found"), F.lit(True)).otherwise(F.lit(False))
     check = F.coalesce((F.col("nth") == 1) & F.col("mixed") & F.col("path").isNotNull(), F.lit(False))
@@ -214,11 +253,13 @@ def by_text(places: DataFrame) -> DataFrame:
 def repeated_places(docs: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """(texts, places): the texts with doc and key, and per text the places of all its repeated windows."""
     texts = separate_documents(docs)
-    found = stored(compared(rule, texts.mapInArrow(find_runs(rule), RUNS)), "repeats")
+    runs = apart(texts.mapInArrow(find_runs(rule), RUNS), frequent_kmers(texts, rule))
+    found = stored(compared(rule, runs), "repeats")
     every = found.where("repeated").select("doc", "key", "place")
     for width in rule.splits:
         open_runs = texts.join(by_text(found.where("split")), ["doc", "key"])
-        found = compared(rule, open_runs.mapInArrow(split_runs(rule, width), RUNS))
+        parts = open_runs.mapInArrow(split_runs(rule, width), RUNS)
+        found = compared(rule, parts.withColumn("spread", F.lit(False)))
         every = every.unionByName(found.where("repeated").select("doc", "key", "place"))
     return texts, by_text(every)
 

@@ -115,6 +115,29 @@ def test_strings_match_brute_force(doc_rows, seed, length):
     assert got == bytes_kept(rows, length)
 
 
+@pytest.mark.parametrize("frequent", [2, 1_000])
+def test_a_phrase_that_most_texts_hold_in_other_company(doc_rows, monkeypatch, frequent):
+    """Made-up texts around one phrase; some of them also share the words beside it."""
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    phrase = " ".join(f"p{i}" for i in range(12))
+    side = lambda i, n: " ".join(f"s{i % n}w{k}" for k in range(15))
+    rows = [(i, f"{side(i, 400)} {phrase} {side(i, 90 if i % 3 else 400)}") for i in range(600)]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(doc_rows(rows), plain_spaces=True).collect()}
+    assert got == words_kept(rows, 20)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(doc_rows(rows), 60).collect()}
+    assert got == bytes_kept(rows, 60)
+
+
+def test_frequent_kmers_are_found(doc_rows):
+    """Made-up texts around one phrase, which alone names many runs."""
+    phrase = " ".join(f"p{i}" for i in range(30))
+    rule = repeats.Rule("words", 20, 6, True, (1,))
+    loose = doc_rows([(i, " ".join(f"t{i}w{k}" for k in range(40))) for i in range(3_000)])
+    assert repeats.frequent_kmers(loose, rule).count() == 0
+    shared = doc_rows([(i, f"a{i} {phrase} b{i}") for i in range(3_000)])
+    assert 1 <= repeats.frequent_kmers(shared.unionByName(loose), rule).count() <= repeats.FREQUENT
+
+
 def test_empty_tables(doc_rows):
     assert remove_repeated_passages(doc_rows([])).collect() == []
     assert remove_repeated_strings(doc_rows([])).collect() == []
