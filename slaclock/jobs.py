@@ -384,6 +384,53 @@ def holiday_effect_by_month(spark: SparkSession, folder: str) -> DataFrame:
                     ((F.col("_without") - F.col("_with")) / F.lit(100.0)).alias("holiday_hours"))
 
 
+def time_in_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Business hours that issues spent in each status, and how many are there now."""
+    from slaclock.operators import flow
+    return flow.time_in_status(_records(spark, folder), _clock(spark, folder))
+
+
+def resolution_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of work still unresolved after each number of business hours, open work included."""
+    from slaclock.operators import flow
+    records = _records(spark, folder)
+    return flow.resolution_survival_curve(current_for_silver(records), records.agg(F.max("exported_at")).scalar(), _clock(spark, folder))
+
+
+def weekly_issue_forecast(spark: SparkSession, folder: str, first_week: dt.date = dt.date(2026, 9, 7), weeks: int = 12) -> DataFrame:
+    """Expected new issues per project in each of the weeks from ``first_week``."""
+    from slaclock.operators import forecast
+    records = _records(spark, folder).select("id", *versions.VERSION_KEY, "timestamps", "fields")
+    return forecast.weekly_issue_forecast(forecast.opened_issues(records), first_week, weeks)
+
+
+# -- people --------------------------------------------------------------------------------
+
+def analyst_breaches_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    """SLA breaches per analyst beside those to be expected from the kinds of work they had."""
+    return rep.analyst_breaches_adjusted(gold_frame(spark, folder))
+
+
+def analyst_directory(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the directory of people behind the analyst ids and return it."""
+    from slaclock.operators import identity
+    records = _records(spark, folder)
+    people = identity.analyst_directory(records, identity.analyst_identity_groups(records))
+    return sinks.write_parquet(people, out or run_dir(spark, "analyst_directory"))
+
+
+def erase_person_data(spark: SparkSession, folder: str, out: str | None = None, ids: tuple[str, ...] = ("u000102",)) -> DataFrame:
+    """Publish the landed records without the ids, names and emails of the people who own ``ids``, and return them.
+
+    The table at ``out`` is replaced as a whole (see ``slaclock.plans.snapshots``). Its older states and the landed files still hold the
+    person's data until they are deleted.
+    """
+    from slaclock.operators import identity
+    records = _records(spark, folder)
+    accounts = identity.accounts_of(records, identity.analyst_identity_groups(records), list(ids))
+    return snapshots.publish_snapshot(identity.erase_person(records, *accounts), out or run_dir(spark, "erased_records"))
+
+
 # -- approximate aggregates ------------------------------------------------------------
 
 def approx_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,6 +461,12 @@ def run_sla_batch(spark: SparkSession, folder: str, out: str | None = None) -> D
     return run(spark, _records(spark, folder), _feed(spark, folder), out or run_dir(spark, "sla_batch"))
 
 
+def run_sla_daily(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take in newly landed records, update Gold and both reports, and return which Gold rows each day's batch changed."""
+    from slaclock.plans.daily import run_sla_daily as run
+    return run(spark, _records(spark, folder), _clock(spark, folder), out or run_dir(spark, "sla_daily"))
+
+
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, folder, "export_docs")

@@ -413,7 +413,68 @@ SELECT id, priority, assignee_id, created_at, hh / 100.0 AS elapsed_hours, CAST(
        (hh - target * 100) / 100.0 AS hours_over
 FROM s WHERE hh > target * 100"""
 
+ANALYST_BREACHES_ADJUSTED = "WITH" + SILVER_CTES + """,
+verdicts AS (
+  SELECT *, CASE WHEN sla_met THEN 0 ELSE 1 END AS breach FROM gold WHERE sla_expected_hours IS NOT NULL
+),
+rated AS (
+  SELECT *, avg(breach) OVER (PARTITION BY priority, issue_type) AS rate FROM verdicts
+)
+SELECT assignee_id, count(*) AS rows, sum(breach)::BIGINT AS breaches, sum(rate) AS expected_breaches,
+       sum(breach) / nullif(sum(rate), 0) AS breach_ratio
+FROM rated GROUP BY assignee_id"""
+
+# Hundredths of business hours of each row of ``spans`` (n, start_at, end_at), summed day by day.
+_SPAN_HOURS_CTES = """
+span_days AS (
+  SELECT s.n, g.d::DATE AS day, greatest(s.start_at, g.d + INTERVAL 8 HOUR) AS lo, least(s.end_at, g.d + INTERVAL 18 HOUR) AS hi
+  FROM spans s, generate_series(date_trunc('day', s.start_at), date_trunc('day', s.end_at), INTERVAL 1 DAY) AS g(d)
+),
+span_hours AS (
+  SELECT n, round_even(sum(CASE WHEN isodow(day) <= 5 AND day NOT IN (SELECT d FROM hol) AND hi > lo
+                                THEN epoch_us(hi) - epoch_us(lo) ELSE 0 END) / 36000000.0, 0) AS hundredths
+  FROM span_days GROUP BY n
+)"""
+
+TIME_IN_STATUS = "WITH" + HOLIDAY_DATES_CTES + "," + CURRENT_ISSUES_CTES + """,
+marked AS (
+  SELECT id, status, exported_at, source_file, record_no,
+         lag(status) OVER w IS DISTINCT FROM status OR row_number() OVER w = 1 AS starts
+  FROM dedup WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY exported_at, source_file, record_no)
+),
+visits AS (
+  SELECT row_number() OVER () AS n, status, exported_at::TIMESTAMP AS start_at,
+         lead(exported_at::TIMESTAMP) OVER (PARTITION BY id ORDER BY exported_at, source_file, record_no) AS end_at
+  FROM marked WHERE starts
+),
+spans AS (SELECT * FROM visits WHERE end_at IS NOT NULL),""" + _SPAN_HOURS_CTES + """
+SELECT v.status, count(v.end_at) AS ended_visits, coalesce(sum(h.hundredths), 0) / 100.0 AS total_hours,
+       median(h.hundredths) / 100.0 AS median_hours, count(*) - count(v.end_at) AS issues_now
+FROM visits v LEFT JOIN span_hours h USING (n) GROUP BY v.status"""
+
+RESOLUTION_SURVIVAL_CURVE = "WITH" + HOLIDAY_DATES_CTES + "," + CURRENT_ISSUES_CTES + f""",
+pairs AS (
+  SELECT row_number() OVER () AS n, priority, p.resolved_at IS NOT NULL AS done, {_parse('p.created_at')} AS start_at,
+         CASE WHEN p.resolved_at IS NULL THEN (SELECT max(exported_at)::TIMESTAMP FROM issue_records)
+              ELSE {_parse('p.resolved_at')} END AS end_at
+  FROM (SELECT priority, unnest(timestamps) AS p FROM cur WHERE priority IN ('High', 'Medium', 'Low'))
+),
+spans AS (SELECT * FROM pairs WHERE end_at >= start_at),""" + _SPAN_HOURS_CTES + """,
+lengths AS (
+  SELECT priority, ceil(hundredths / 100)::INTEGER AS hours, count(*) AS periods, count(*) FILTER (WHERE done) AS resolved
+  FROM spans JOIN span_hours USING (n) GROUP BY 1, 2
+),
+risks AS (
+  SELECT *, (sum(periods) OVER (PARTITION BY priority ORDER BY hours DESC))::BIGINT AS at_risk FROM lengths
+)
+SELECT priority, hours, at_risk, resolved,
+       product(1 - resolved / at_risk) OVER (PARTITION BY priority ORDER BY hours) AS unresolved_share
+FROM risks WHERE resolved > 0"""
+
 SQL_BY_QUERY = {
+    "analyst_breaches_adjusted": ANALYST_BREACHES_ADJUSTED,
+    "time_in_status": TIME_IN_STATUS,
+    "resolution_survival_curve": RESOLUTION_SURVIVAL_CURVE,
     "holiday_dates": HOLIDAY_DATES,
     "dedupe_issue_records": DEDUPE_ISSUE_RECORDS,
     "merge_issue_versions": MERGE_ISSUE_VERSIONS,

@@ -299,3 +299,14 @@ def preview_rows(silver: DataFrame, n: int = 30) -> DataFrame:
                              F.col("resolved_at").asc(), *[F.col(c).asc_nulls_last() for c in rest])
     return ordered.limit(n).select("id", "priority", "assignee_id", "resolution_hours",
                                    "sla_expected_hours", "sla_met")
+
+
+def analyst_breaches_adjusted(gold: DataFrame) -> DataFrame:
+    """Per analyst: SLA breaches beside the number to be expected from the priorities and issue types they worked on."""
+    cells = gold.where("sla_expected_hours is not null").groupBy("assignee_id", "priority", "issue_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("sla_met")).alias("breaches"))
+    alike = Window.partitionBy("priority", "issue_type")
+    rated = cells.withColumn("rate", F.sum("breaches").over(alike) / F.sum("rows").over(alike))
+    return rated.groupBy("assignee_id").agg(
+        F.sum("rows").alias("rows"), F.sum("breaches").alias("breaches"), F.sum(F.col("rows") * F.col("rate")).alias("expected_breaches")
+    ).withColumn("breach_ratio", F.when(F.col("expected_breaches") > 0, F.col("breaches") / F.col("expected_breaches")))

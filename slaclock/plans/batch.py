@@ -63,17 +63,22 @@ def publish(current: DataFrame, clock: cal.BusinessClock, paths: dict[str, str],
     gold = sinks.write_parquet(sla.gold_order(sla.build_gold(silver)), paths["gold"])
 
     log.info("stage 5: reports")
+    write_reports(gold, paths["avg_sla_by_analyst"], paths["avg_sla_by_issue_type"])
+    return gold
+
+
+def write_reports(gold: DataFrame, analyst_path: str, type_path: str) -> None:
+    """Write the CSV reports of mean business hours per analyst and per issue type."""
     analyst = rep.avg_sla_by_analyst(gold)
-    sinks.write_csv_report(analyst, paths["avg_sla_by_analyst"],
+    sinks.write_csv_report(analyst, analyst_path,
                            [F.col("_mean").desc(), F.col("issues_quantity").desc(),
                             F.col("assignee_id").asc_nulls_last(), F.col("assignee_name").asc_nulls_last()],
                            ["assignee_id", "assignee_name", "issues_quantity", "avg_sla_hours"])
     by_type = rep.avg_sla_by_issue_type(gold)
-    sinks.write_csv_report(by_type, paths["avg_sla_by_issue_type"],
+    sinks.write_csv_report(by_type, type_path,
                            [F.col("_mean").desc(), F.col("issues_quantity").desc(),
                             F.col("issue_type").asc_nulls_last()],
                            ["issue_type", "issues_quantity", "avg_sla_hours"])
-    return gold
 
 
 def run_sla_from_exports(spark: SparkSession, docs: DataFrame, feed: DataFrame, out: str,
