@@ -18,17 +18,20 @@ from slaclock.functions.rounding import hundredths_of, mean_hours, percent
 from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators.calendar import BusinessClock
 from slaclock.operators.sla import EXCLUDED_STATUS, build_silver, score
+from slaclock.operators.versions import latest_versions
 from slaclock.schemas import EXPORT_RECORD_COLUMNS, ISSUE_RECORD, ISSUE_RECORD_COLUMNS, SILVER, SILVER_COLUMNS
 from slaclock.session import path_exists
 from slaclock.sources.exports import ingest_issue_exports, rejected_files, with_layout
 from slaclock.streaming.overdue import overdue_alerts
 from slaclock.streaming.versions import (
-    DELTA_COLUMNS, KEY_COLUMNS, VERSION_COLUMNS, contribution_changes, version_changes, with_issue_key)
+    DELTA_COLUMNS, KEY_COLUMNS, VERSION, VERSION_COLUMNS, replaced_contributions, version_changes, with_issue_key)
 
 VERSION_TAGS = [f"_v_{c}" for c in VERSION_COLUMNS]
 GROUP_LOG = T.StructType([T.StructField("grp", T.StringType())]
                          + [T.StructField(c, T.LongType()) for c in DELTA_COLUMNS]
                          + [T.StructField("batch", T.IntegerType())])
+CONTRIBUTION_LOG = T.StructType([T.StructField("key", T.StringType()), T.StructField("exported", T.LongType()), T.StructField("file", T.StringType()),
+                                 T.StructField("number", T.LongType()), *GROUP_LOG.fields])
 
 
 def issue_record_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -57,7 +60,7 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def _read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def _read_log(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root)
@@ -212,26 +215,25 @@ def compact_silver(spark: SparkSession, out: str) -> int | None:
 # -- live reports with retraction ------------------------------------------------------------
 
 def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: str) -> DataFrame:
-    """One entry per work period of every arriving record, with its Gold contribution.
+    """One entry per work period of every record, with its Gold contribution.
 
-    A period expands to one Gold row per assignee element (at least one), so
+    A period expands to one Gold row per assignee element (``gold_rows``, at least one), so
     its contribution is that count when the period is in Gold, else zero.  A
     record without periods gives one empty marker entry, so that it still
     supersedes the previous version.
     """
-    pairs = records.select("*", F.posexplode_outer("timestamps").alias("_pi", "_p"))
+    pairs = records.select("*", F.explode_outer("timestamps").alias("_p"))
     pairs = pairs.withColumn("_rt", F.col("_p.resolved_at")).withColumn("_ct", F.col("_p.created_at"))
     typed = with_utc_timestamps(pairs, {"resolved_at": "_rt", "created_at": "_ct"})
     scored = score(typed, clock)
-    assignees = F.greatest(F.coalesce(F.size("assignee"), F.lit(0)), F.lit(1)).cast("long")
     in_gold = F.col("resolved_at").isNotNull() & F.coalesce(F.col("status") != F.lit(EXCLUDED_STATUS), F.lit(False))
-    w = F.when(in_gold, assignees).otherwise(F.lit(0).cast("long"))
+    w = F.when(in_gold, F.col("gold_rows")).otherwise(F.lit(0).cast("long"))
     zero = F.lit(0).cast("long")
     # Records without an id are issues of their own.
     key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat_ws(" ", F.lit("record"), "record_no", "source_file"))
     return scored.select(
         key.alias("key"), F.coalesce(F.unix_micros("exported_at"), zero).alias("exported"), F.coalesce("source_file", F.lit("")).alias("file"),
-        F.coalesce(F.col("record_no").cast("long"), F.lit(-1)).alias("number"), F.coalesce(F.col("_pi"), F.lit(-1)).alias("pos"), F.col(group_col).alias("grp"),
+        F.coalesce(F.col("record_no").cast("long"), F.lit(-1)).alias("number"), F.col(group_col).alias("grp"),
         w.alias("rows"), F.when(F.col("id").isNotNull(), w).otherwise(zero).alias("ids"),
         F.when(F.col("sla_met"), w).otherwise(zero).alias("met"), F.when(~F.col("sla_met"), w).otherwise(zero).alias("failed"),
         F.coalesce(w * hundredths_of(F.col("resolution_hours")), zero).alias("sum_h"))
@@ -239,27 +241,36 @@ def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: s
 
 def _live_aggregate(spark: SparkSession, source: str, clock: BusinessClock, out: str, group_col: str,
                     max_files: int | None) -> DataFrame:
-    """Group totals over current Gold rows, maintained from per-batch version deltas."""
-    changes = contribution_changes(_contribution_entries(issue_record_stream(spark, source, max_files), clock, group_col))
+    """Group totals over current Gold rows, maintained from what each batch changes.
+
+    A batch stores what its newest version of each issue contributes. Where that is newer than all versions stored before, it is added
+    to its group's totals and the contribution it replaces is taken away.
+    """
+    gold_rows = F.greatest(F.coalesce(F.size("assignee"), F.lit(0)), F.lit(1)).cast("long").alias("gold_rows")
+    columns = dict.fromkeys(["id", "status", "priority", group_col, "timestamps", *VERSION_COLUMNS])
+    records = issue_record_stream(spark, source, max_files).select(*columns, gold_rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
-        previous = _read_log(spark, f"{out}/groups", GROUP_LOG).where(F.col("batch") < batch_id)
+        entries = _contribution_entries(latest_versions(batch), clock, group_col)
+        entries.groupBy("key", *VERSION, "grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS]).write.mode("overwrite").parquet(
+            _batch_path(f"{out}/contributions", batch_id))
+        stored = _read_log(spark, f"{out}/contributions", CONTRIBUTION_LOG)
+        changes = replaced_contributions(stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id))
+        previous = _read_log(spark, f"{out}/totals", GROUP_LOG).where(F.col("batch") < batch_id)
         last = previous.agg(F.max("batch")).first()[0]
-        merged = deltas
         if last is not None:
-            base = previous.where(F.col("batch") == last).drop("batch")
-            merged = base.unionByName(deltas).groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
+            changes = changes.unionByName(previous.where(F.col("batch") == last).drop("batch"))
         # Groups that fell to zero stay in the log, so that a table without rows replaces the one before.
-        merged.write.mode("overwrite").parquet(_batch_path(f"{out}/groups", batch_id))
+        changes.groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS]).write.mode("overwrite").parquet(
+            _batch_path(f"{out}/totals", batch_id))
 
-    _run(changes.writeStream.foreachBatch(write), f"{out}/checkpoint", "update")
+    _run(records.writeStream.foreachBatch(write), f"{out}/progress")
     return latest_groups(spark, out)
 
 
 def latest_groups(spark: SparkSession, out: str) -> DataFrame:
     """The group table published by the most recent batch."""
-    log = _read_log(spark, f"{out}/groups", GROUP_LOG)
+    log = _read_log(spark, f"{out}/totals", GROUP_LOG)
     last = log.agg(F.max("batch")).first()[0]
     return log.where(F.col("batch") == F.lit(last)).drop("batch")
 

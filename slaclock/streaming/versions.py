@@ -47,9 +47,28 @@ def version_changes(records: DataFrame) -> DataFrame:
             .select("_r.*"))
 
 
-# -- Gold contributions with retraction: one contribution per issue in keyed state ---------
+# -- Gold contributions with retraction -----------------------------------------------------
 
+VERSION = ["exported", "file", "number"]
 DELTA_COLUMNS = ["rows", "ids", "met", "failed", "sum_h"]
+
+
+def replaced_contributions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Signed changes to the group totals (grp and ``DELTA_COLUMNS``) that newer issue versions bring about.
+
+    Both tables hold key, ``VERSION``, grp and ``DELTA_COLUMNS``; ``arrived`` has one row per issue. An issue whose arrived version is not newer
+    than the newest one in ``stored`` changes nothing.
+    """
+    version = lambda: F.struct(*VERSION)
+    part = lambda sign: F.struct("grp", *[(F.col(c) * sign).alias(c) for c in DELTA_COLUMNS])
+    known = (stored.join(arrived.select("key"), "key", "left_semi").groupBy("key")
+             .agg(F.max(version()).alias("known"), F.max_by(part(-1), version()).alias("taken")))
+    newer = arrived.select("key", version().alias("version"), part(1).alias("added")).join(known, "key", "left").where("known is null or version > known")
+    return newer.select(F.explode(F.array("added", "taken")).alias("change")).where("change is not null").select("change.*")
+
+
+# -- the same for one issue at a time, with its contribution in keyed state -----------------
+
 CONTRIBUTION = "grp string, " + ", ".join(f"{c} long" for c in DELTA_COLUMNS)
 KNOWN = f"exported long, file string, number long, {CONTRIBUTION}"
 

@@ -12,7 +12,7 @@ from slaclock.operators import reports as rep
 from slaclock.operators import sla, versions
 from slaclock.sources import exports
 from slaclock.streaming import jobs as streams
-from slaclock.streaming.versions import _replaced
+from slaclock.streaming.versions import _replaced, replaced_contributions
 from tests.helpers import norm
 
 
@@ -165,3 +165,14 @@ def test_state_holds_one_contribution_however_many_versions_came():
                 total[change.grp] = total.get(change.grp, 0) + change.sum_h
     assert len(state.get) == 9 and state.get[:4] == (59, "f", 0, "b")
     assert total == {"a": 0, "b": 59}
+
+
+def test_only_newer_versions_replace_what_an_issue_contributed(spark):
+    """Made-up contributions: A moves to another group, B comes in an old version, C is new, D comes again."""
+    schema = "key string, exported long, file string, number long, grp string, rows long, ids long, met long, failed long, sum_h long"
+    stored = spark.createDataFrame([("A", 1, "f", 0, "x", 1, 1, 1, 0, 10), ("A", 2, "f", 0, "x", 2, 2, 1, 1, 30), ("B", 5, "f", 0, "x", 1, 1, 1, 0, 7),
+                                    ("D", 3, "g", 1, None, 1, 1, 1, 0, 9)], schema)
+    arrived = spark.createDataFrame([("A", 3, "a", 0, "y", 1, 1, 0, 1, 50), ("B", 4, "z", 9, "x", 3, 3, 3, 0, 99), ("C", 1, "f", 4, None, 1, 0, 1, 0, 5),
+                                     ("D", 3, "g", 1, None, 1, 1, 1, 0, 9)], schema)
+    got = replaced_contributions(arrived, stored).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([("y", 1, 1, 0, 1, 50), ("x", -2, -2, -1, -1, -30), (None, 1, 0, 1, 0, 5)], key=str)
