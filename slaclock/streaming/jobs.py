@@ -22,7 +22,7 @@ from slaclock.operators.versions import latest_versions
 from slaclock.schemas import EXPORT_RECORD_COLUMNS, ISSUE_RECORD, ISSUE_RECORD_COLUMNS, SILVER, SILVER_COLUMNS
 from slaclock.session import path_exists
 from slaclock.sources.exports import ingest_issue_exports, rejected_files, with_layout
-from slaclock.streaming.overdue import overdue_alerts
+from slaclock.streaming.overdue import ALERTS, LANDED, issue_versions, open_periods, overdue_alerts
 from slaclock.streaming.versions import (
     DELTA_COLUMNS, KEY_COLUMNS, VERSION, VERSION_COLUMNS, replaced_contributions, version_changes, with_issue_key)
 
@@ -319,10 +319,21 @@ def stream_breach_alerts(spark: SparkSession, source: str, clock: BusinessClock,
 
 def stream_overdue_alerts(spark: SparkSession, source: str, clock: BusinessClock, out: str,
                           max_files: int | None = None) -> DataFrame:
-    """One alert per period still open at its deadline; the sink's commit log delivers each once across restarts."""
-    alerts = overdue_alerts(issue_record_stream(spark, source, max_files), clock)
-    _run(alerts.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint")
-    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+    """One alert per period still open at its deadline, delivered once across restarts.
+
+    A batch stores the issue versions that it brought, then the alerts that fell due by its last landing time and are in no batch before.
+    """
+    periods = open_periods(issue_record_stream(spark, source, max_files), clock)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        issue_versions(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/versions", batch_id))
+        stored = _read_log(spark, f"{out}/versions", LANDED)
+        told = _read_log(spark, f"{out}/overdue", ALERTS).where(F.col("batch") < batch_id)
+        alerts = overdue_alerts(stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id))
+        alerts.join(told, ["id", "created_at"], "left_anti").write.mode("overwrite").parquet(_batch_path(f"{out}/overdue", batch_id))
+
+    _run(periods.writeStream.foreachBatch(write), f"{out}/progress")
+    return _read_log(spark, f"{out}/overdue", ALERTS).drop("batch")
 
 
 def stream_ingest_exports(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:

@@ -1,29 +1,23 @@
 """Alerts for work periods that are still open when their deadline passes.
 
-Time is the landing time of the records. Each issue keeps a small state: the version known last, that version's open periods with their deadlines,
-and what was alerted. A timer in the state wakes the issue when the next deadline has passed, so a batch touches
-only issues that got records or are due.
+Time is the landing time of the records. An issue's known version is the newest that has landed; from its landing to that of the next newer
+version, the version's open periods become overdue when their deadlines pass.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slaclock.functions.timeparse import with_utc_timestamps
 from slaclock.operators.calendar import BusinessClock
 from slaclock.operators.sla import sla_target
 from slaclock.operators.versions import VERSION_KEY
+from slaclock.streaming.versions import VERSION
 
-MILLISECOND = 1_000
-PERIOD = ("created", "due", "priority", "hours")
-COLUMNS = ("landed", "exported", "file", "number", "open", *PERIOD)
-ALERT = "id string, created long, priority string, sla_expected_hours int, due long, alerted long"
+PERIODS = "array<struct<created: long, due: long, priority: string, hours: int>>"
+LANDED = f"id string, exported long, file string, number int, since long, seen long, periods {PERIODS}, batch int"
+ALERTS = "id string, created_at timestamp, priority string, sla_expected_hours int, due_at timestamp, alerted_at timestamp, batch int"
 
 
 def open_periods(records: DataFrame, clock: BusinessClock) -> DataFrame:
@@ -35,56 +29,32 @@ def open_periods(records: DataFrame, clock: BusinessClock) -> DataFrame:
     is_open = F.col("due_at").isNotNull() & F.col("resolved_at").isNull()
     micros = lambda c: F.coalesce(F.unix_micros(c), F.lit(0))
     return due.select(
-        "id", "ingested_at", micros("ingested_at").alias("landed"), micros("exported_at").alias("exported"), F.coalesce("source_file", F.lit("")).alias("file"),
+        "id", micros("ingested_at").alias("landed"), micros("exported_at").alias("exported"), F.coalesce("source_file", F.lit("")).alias("file"),
         F.coalesce("record_no", F.lit(-1)).alias("number"), is_open.alias("open"), micros("created_at").alias("created"), micros("due_at").alias("due"),
         "priority", F.coalesce("hours", F.lit(0)).cast("int").alias("hours"))
 
 
-def alerts_of_issue(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts that an issue's new records or the passing of time bring about."""
-    known = json.loads(state.get[0]) if state.exists else {"version": None, "since": 0, "open": [], "alerted": []}
-    alerts = []
-
-    def pass_time(until: int) -> None:
-        """Alert what became overdue before ``until`` going by the known version."""
-        for period in sorted(known["open"], key=lambda p: p["due"]):
-            at = max(period["due"], known["since"])
-            if at < until:
-                known["open"].remove(period)
-                if period["created"] not in known["alerted"]:
-                    known["alerted"].append(period["created"])
-                    alerts.append((key[0], period["created"], period["priority"], period["hours"], period["due"], at))
-
-    if not state.hasTimedOut:
-        # Plain lists: an issue has few rows, for which pandas operations take far longer.
-        landings: dict[int, dict[tuple, dict[int, dict]]] = {}
-        for frame in frames:
-            for landed, exported, file, number, is_open, *period in zip(*(frame[c].tolist() for c in COLUMNS)):
-                periods = landings.setdefault(landed, {}).setdefault((exported, file, number), {})
-                if is_open:
-                    periods.setdefault(period[0], dict(zip(PERIOD, period)))
-        for landed, versions in sorted(landings.items()):
-            pass_time(landed)
-            version = max(versions)
-            if known["version"] is None or list(version) > known["version"]:
-                known |= {"version": list(version), "since": landed, "open": list(versions[version].values())}
-    # The watermark lies a millisecond before the last landing time, which itself counts as passed.
-    watermark = state.getCurrentWatermarkMs()
-    pass_time((watermark + 2) * MILLISECOND)
-    state.update((json.dumps(known),))
-    if known["open"]:
-        state.setTimeoutTimestamp(max(watermark, min(max(p["due"], known["since"]) for p in known["open"]) // MILLISECOND - 2))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["id", "created", "priority", "sla_expected_hours", "due", "alerted"])
+def issue_versions(periods: DataFrame) -> DataFrame:
+    """One row per issue version among ``open_periods``: when it landed first and last, and its open periods."""
+    period = F.when(F.col("open"), F.struct("created", "due", "priority", "hours"))
+    return periods.repartition("id").groupBy("id", *VERSION).agg(
+        F.min("landed").alias("since"), F.max("landed").alias("seen"), F.collect_set(period).alias("periods"))
 
 
-def overdue_alerts(records: DataFrame, clock: BusinessClock) -> DataFrame:
-    """A stream of alerts (id, created_at, priority, sla_expected_hours, due_at, alerted_at) from a stream of issue records.
+def overdue_alerts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Alerts (id, created_at, priority, sla_expected_hours, due_at, alerted_at) up to the last landing time.
 
-    Each period of an issue is alerted once, at the first moment it is overdue by what had landed until then. Records must arrive in order of
-    ``ingested_at`` from batch to batch; within a batch they may lie in any order.
+    ``arrived`` and ``stored`` are ``issue_versions`` that landed now and before; of the latter, each issue's newest counts. Each period of an
+    issue has one alert, at the first moment it is overdue by what had landed until then. Periods overdue before ``arrived`` landed are among them again.
     """
-    timed = open_periods(records, clock).withWatermark("ingested_at", "1 millisecond")
-    alerts = timed.groupBy("id").applyInPandasWithState(alerts_of_issue, ALERT, "known string", "append", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("id", F.timestamp_micros("created").alias("created_at"), "priority", "sla_expected_hours",
-                         F.timestamp_micros("due").alias("due_at"), F.timestamp_micros("alerted").alias("alerted_at"))
+    version = F.struct(*VERSION)
+    columns = ["id", *VERSION, "since", "periods"]
+    end = arrived.select("seen").unionByName(stored.select("seen")).agg(F.max("seen")).first()[0]
+    newest = stored.groupBy("id").agg(F.max_by(F.struct(*columns[1:]), F.struct(*VERSION, -F.col("since"))).alias("v")).select("id", "v.*")
+    by_landing = Window.partitionBy("id").orderBy("since")
+    known = arrived.select(*columns).unionByName(newest).withColumn("newest", F.max(version).over(by_landing)).where(version == F.col("newest"))
+    periods = known.withColumn("until", F.lead("since").over(by_landing)).select("id", "since", "until", F.explode("periods").alias("p"))
+    overdue = periods.withColumn("at", F.greatest("p.due", "since")).where((F.col("at") < F.col("until")) | (F.col("until").isNull() & (F.col("at") <= F.lit(end))))
+    first = overdue.groupBy("id", F.col("p.created").alias("created")).agg(F.min(F.struct("at", "p.due", "p.priority", "p.hours")).alias("a"))
+    return first.select("id", F.timestamp_micros("created").alias("created_at"), "a.priority", F.col("a.hours").alias("sla_expected_hours"),
+                        F.timestamp_micros("a.due").alias("due_at"), F.timestamp_micros("a.at").alias("alerted_at"))

@@ -62,3 +62,13 @@ def test_each_alert_comes_once_across_restarts(spark, landed, scratch):
     assert micros(got) == want
     again = streams.stream_overdue_alerts(spark, inbox, clock, f"{scratch}/out")
     assert micros(again) == want
+
+
+def test_files_that_reach_the_stream_late_still_count(spark, landed, scratch):
+    """Issues of their own, landed before the last batch but taken in after it."""
+    records, clock, want = landed
+    late = records.id.endswith("7")
+    records.where(~late).coalesce(1).write.parquet(f"{scratch}/inbox")
+    streams.stream_overdue_alerts(spark, f"{scratch}/inbox", clock, f"{scratch}/out")
+    records.where(late).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox")
+    assert micros(streams.stream_overdue_alerts(spark, f"{scratch}/inbox", clock, f"{scratch}/out")) == want
