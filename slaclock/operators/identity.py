@@ -10,6 +10,8 @@ from slaclock.operators.versions import dedupe_issue_records
 
 #: More accounts than one person can have: beyond it, a shared mailbox has linked different people.
 MOST_ACCOUNTS = 10_000
+#: Landed records that one task compares to find repeated ones, so that its memory does not grow with the table.
+RECORDS_PER_TASK = 250_000
 
 
 def analyst_identity_groups(records: DataFrame) -> DataFrame:
@@ -39,10 +41,11 @@ def analyst_directory(records: DataFrame, groups: DataFrame) -> DataFrame:
     ``groups`` are the ``analyst_identity_groups`` of ``records``. Elements without an id belong to the person who has their email.
     Of equally frequent texts the smallest counts.
     """
-    elements = dedupe_issue_records(records.select("source_file", "record_no", "exported_at", "assignee")).select(
-        "exported_at", F.explode("assignee").alias("a"))
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, records.count() // RECORDS_PER_TASK + 1)
+    landed = records.select("source_file", "record_no", "exported_at", "assignee").repartition(tasks, "source_file", "record_no")
+    elements = dedupe_issue_records(landed).select("exported_at", F.explode("assignee").alias("a"))
     kinds = elements.groupBy(F.col("a.id").alias("assignee_id"), _plain(F.col("a.email")).alias("email"), F.col("a.name").alias("name")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("exported_at").alias("first"), F.max("exported_at").alias("last"))
+        F.count(F.lit(1)).alias("n"), F.min("exported_at").alias("first"), F.max("exported_at").alias("last")).persist()
     named = kinds.where("assignee_id is not null").join(groups.select("assignee_id", F.col("group_id").alias("person_id")), "assignee_id")
     owners = named.where("email is not null").select("email", "person_id").distinct()
     rows = named.unionByName(kinds.where("assignee_id is null").join(owners, "email"))

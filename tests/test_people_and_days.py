@@ -93,3 +93,11 @@ def test_daily_run_in_parts_and_after_a_stop(spark, data_root, scratch, monkeypa
         assert Counter(map(tuple, run_sla_daily(spark, records, clock, f"{scratch}/parts").collect())) == whole
     stored = spark.read.parquet(f"{snapshots.states(spark, f'{scratch}/parts')[-1]}/gold")
     assert Counter(map(tuple, stored.collect())) == gold(records)
+
+
+def test_directory_spreads_records_over_tasks_by_their_number(people, monkeypatch):
+    """Made-up limit of one record a task: repeated rows still count once."""
+    groups = identity.analyst_identity_groups(people)
+    want = sorted(map(str, identity.analyst_directory(people, groups).collect()))
+    monkeypatch.setattr(identity, "RECORDS_PER_TASK", 1)
+    assert sorted(map(str, identity.analyst_directory(people, groups).collect())) == want
