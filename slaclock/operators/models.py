@@ -49,10 +49,10 @@ def is_holdout(id_col="id"):
     return F.col(id_col).endswith("7")
 
 
-def model_rows(gold: DataFrame, projects: DataFrame) -> DataFrame:
-    """Gold rows with an id and a creation time, joined to their issue's project."""
-    rows = gold.where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
-    return opening_features(rows.join(projects, on="id", how="left"))
+def model_rows(gold: DataFrame) -> DataFrame:
+    """Inputs, features and outcomes of the Gold rows (with their issue's ``project``) that have an id and a creation time."""
+    rows = opening_features(gold.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()))
+    return rows.select(*OUTPUT, "resolution_hours", "sla_met", *[c for c in rows.columns if c.startswith("_f_")])
 
 
 def fit_breach_classifier(train: DataFrame) -> PipelineModel:

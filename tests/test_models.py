@@ -34,3 +34,8 @@ def test_regressor_beats_priority_median(rows):
     assert mae < base
     assert predicted.where(F.col("predicted_hours") < 0).count() == 0
     assert predicted.count() == test.count()
+
+
+def test_model_rows_read_no_free_text(spark, sf01):
+    current = jobs._model_inputs(spark, sf01)[1]
+    assert "description" not in current._jdf.queryExecution().executedPlan().toString()
