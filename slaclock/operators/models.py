@@ -16,6 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slaclock.plans.sinks import write_parquet
+from slaclock.session import run_dir
+
 CATEGORICAL = ["priority", "issue_type", "assignee_id", "project"]
 MISSING = "<missing>"
 OUTPUT = ["id", "assignee_id", "created_at", "priority"]
@@ -171,7 +174,8 @@ def analyst_profiles(gold: DataFrame) -> DataFrame:
 
 def workload_clusters(gold: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """K-means over standardized analyst profiles (log volume, mean hours, compliance, priority mix)."""
-    prof = analyst_profiles(gold).withColumn("log_rows", F.log1p("rows"))
+    # Stored, because every pass of the fit and the result read it: one row per analyst instead of all of Gold.
+    prof = write_parquet(analyst_profiles(gold).withColumn("log_rows", F.log1p("rows")), run_dir(gold.sparkSession, "analyst_profiles"))
     cols = ["log_rows", "avg_hours", "compliance", "high_share", "medium_share", "low_share", "other_share"]
     assembler = VectorAssembler(inputCols=cols, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)

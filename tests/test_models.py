@@ -39,3 +39,9 @@ def test_regressor_beats_priority_median(rows):
 def test_model_rows_read_no_free_text(spark, sf01):
     current = jobs._model_inputs(spark, sf01)[1]
     assert "description" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clusters_are_fitted_on_stored_profiles(spark, sf01):
+    """The result reads one row per analyst and does not build Gold again."""
+    clusters = jobs.analyst_workload_clusters(spark, sf01)
+    assert "issue_records" not in "".join(clusters.inputFiles())
