@@ -17,27 +17,16 @@ ISO_TIMESTAMP = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d+))?)?)?"
     r"(Z|[+-]\d{2}:\d{2})?\z"
 )
-_NORMAL_FORM = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: The same with seconds and an offset, which Spark's cast reads as it stands.
+COMPLETE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:
     """Timestamp of an ISO-8601-like text, or null when it is not one."""
-    parts = F.split(F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5"), r"\|")
-    hm = F.element_at(parts, 2)
-    ss = F.element_at(parts, 3)
-    frac = F.element_at(parts, 4)
-    off = F.element_at(parts, 5)
-    normal = F.concat(
-        F.element_at(parts, 1),
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.lit(":"),
-        F.when(ss == "", F.lit("00")).otherwise(ss),
-        F.lit("."),
-        F.rpad(F.substring(frac, 1, 6), 6, "0"),
-        F.when(off.isin("", "Z"), F.lit("+00:00")).otherwise(off),
-    )
-    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(normal, F.lit(_NORMAL_FORM)))
+    timed = F.regexp_replace(text, r"^(.{10})(?![T ])", "$1T00:00")
+    seconds = F.regexp_replace(timed, r"^(.{16})(?!:)", "$1:00")
+    offset = F.regexp_replace(seconds, r"(?<!Z|[+-]\d{2}:\d{2})\z", "Z")
+    return F.when(text.rlike(COMPLETE), text).when(text.rlike(ISO_TIMESTAMP), offset).try_cast("timestamp")
 
 
 DAY_US = 86_400_000_000
@@ -64,31 +53,6 @@ def utc_month(ts: Column) -> Column:
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
-def _normal_from_parts(parts: Column) -> Column:
-    hm, ss, frac, off = [F.element_at(parts, i) for i in (2, 3, 4, 5)]
-    return F.concat(
-        F.element_at(parts, 1), F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm), F.lit(":"),
-        F.when(ss == "", F.lit("00")).otherwise(ss), F.lit("."),
-        F.rpad(F.substring(frac, 1, 6), 6, "0"),
-        F.when(off.isin("", "Z"), F.lit("+00:00")).otherwise(off),
-    )
-
-
 def with_utc_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add parsed timestamps ``{output: text column}`` (same rules as ``parse_utc_timestamp``).
-
-    The regex split of each text is computed once, in its own projection, and
-    the timestamp is built from that result in the next one.  Written as one
-    expression, the split sits inside a conditional branch, which Spark's
-    common-subexpression elimination skips, so it would run once per part.
-    """
-    parts = {}
-    for out, src in columns.items():
-        text = F.col(src)
-        parts[out] = f"_parts_{out}"
-        df = df.withColumn(parts[out], F.when(text.rlike(ISO_TIMESTAMP), F.split(
-            F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5"), r"\|")))
-    for out in columns:
-        df = df.withColumn(out, F.try_to_timestamp(_normal_from_parts(F.col(parts[out])), F.lit(_NORMAL_FORM)))
-    return df.drop(*parts.values())
+    """Add parsed timestamps ``{output: text column}`` (same rules as ``parse_utc_timestamp``)."""
+    return df.withColumns({out: parse_utc_timestamp(F.col(src)) for out, src in columns.items()})

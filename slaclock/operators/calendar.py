@@ -57,7 +57,7 @@ def _weekdays_before(day: Column) -> Column:
     """Weekdays in [1970-01-05, day) (negative before it), day as days since 1970-01-01."""
     n = day - F.lit(EPOCH_MONDAY)
     wd = F.pmod(n, F.lit(7))
-    return idiv(n - wd, 7) * F.lit(5) + F.least(wd, F.lit(5))
+    return F.call_function("div", n - wd, F.lit(7)) * F.lit(5) + F.least(wd, F.lit(5))
 
 
 def _weekday_index_to_day(w: Column) -> Column:
@@ -133,11 +133,12 @@ class BusinessClock:
                                           F.lit(False)))
                 .drop(key, prefix + "calhol"))
 
-    def _running(self, ts: Column, hb: Column, hol: Column) -> Column:
-        """B(ts) in microseconds, given the holiday lookups of its UTC date."""
-        um = F.unix_micros(ts)
-        tod = F.pmod(um, F.lit(DAY_US))
-        day = idiv(um, DAY_US)
+    def _running(self, ts: Column, day: Column, hb: Column, hol: Column) -> Column:
+        """B(ts) in microseconds, given its UTC date (days since 1970-01-01) and the holiday lookups of that date.
+
+        ``day`` should be a column computed before: repeated as an expression, it makes the generated code too long for the JVM to compile.
+        """
+        tod = F.unix_micros(ts) - day * F.lit(DAY_US)
         wd = F.pmod(day - F.lit(EPOCH_MONDAY), F.lit(7))
         inside = F.least(F.greatest(tod - F.lit(self.open_us), F.lit(0)), F.lit(self.window_us))
         today = F.when((wd < 5) & ~hol, inside).otherwise(F.lit(0))
@@ -156,8 +157,8 @@ class BusinessClock:
                 .withColumn(tmp + "ed", idiv(F.unix_micros(F.col(end)), DAY_US)))
         df = self.with_day_flags(df, tmp + "sd", tmp + "s")
         df = self.with_day_flags(df, tmp + "ed", tmp + "e")
-        b_start = self._running(F.col(start), F.col(tmp + "shb"), F.col(tmp + "shol"))
-        b_end = self._running(F.col(end), F.col(tmp + "ehb"), F.col(tmp + "ehol"))
+        b_start = self._running(F.col(start), F.col(tmp + "sd"), F.col(tmp + "shb"), F.col(tmp + "shol"))
+        b_end = self._running(F.col(end), F.col(tmp + "ed"), F.col(tmp + "ehb"), F.col(tmp + "ehol"))
         value = F.when(
             F.col(start).isNull() | F.col(end).isNull() | (F.col(end) <= F.col(start)), F.lit(0)
         ).otherwise(b_end - b_start)
@@ -175,7 +176,7 @@ class BusinessClock:
         W = self.window_us
         df = df.withColumn(tmp + "sd", idiv(F.unix_micros(F.col(start)), DAY_US))
         df = self.with_day_flags(df, tmp + "sd", tmp + "s")
-        x = (self._running(F.col(start), F.col(tmp + "shb"), F.col(tmp + "shol"))
+        x = (self._running(F.col(start), F.col(tmp + "sd"), F.col(tmp + "shb"), F.col(tmp + "shol"))
              + F.col(target_hours).cast("long") * F.lit(HOUR_US))
         df = df.withColumn(tmp + "x", x)
         # business-day index q of the day on which the clock reaches x

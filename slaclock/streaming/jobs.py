@@ -227,8 +227,9 @@ def _contribution_entries(records: DataFrame, clock: BusinessClock, group_col: s
     typed = with_utc_timestamps(pairs, {"resolved_at": "_rt", "created_at": "_ct"})
     scored = score(typed, clock)
     in_gold = F.col("resolved_at").isNotNull() & F.coalesce(F.col("status") != F.lit(EXCLUDED_STATUS), F.lit(False))
-    w = F.when(in_gold, F.col("gold_rows")).otherwise(F.lit(0).cast("long"))
     zero = F.lit(0).cast("long")
+    scored = scored.withColumn("_w", F.when(in_gold, F.col("gold_rows")).otherwise(zero))
+    w = F.col("_w")
     # Records without an id are issues of their own.
     key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat_ws(" ", F.lit("record"), "record_no", "source_file"))
     return scored.select(

@@ -1,10 +1,16 @@
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from slaclock.functions.timeparse import parse_utc_timestamp
 from slaclock.operators.calendar import BusinessClock
+from slaclock.operators.sla import build_silver
+from slaclock.streaming.jobs import _contribution_entries
 from tests.helpers import day_walk_business_micros, day_walk_business_seconds
 
 # A 2026 holiday calendar: national, optional and state holidays, two on Sundays.
@@ -123,3 +129,32 @@ def test_due_at_of_every_silver_row(spark, sf01):
         assert day_walk_business_micros(start, due - dt.timedelta(microseconds=1), hol) < target
         resolved = r.resolved_at.replace(tzinfo=None) if r.resolved_at.tzinfo else r.resolved_at
         assert r.resolved_by_due == (resolved <= due)
+
+
+def test_code_generated_for_scoring_is_short_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes, which takes many times as long for every row."""
+    holidays = spark.createDataFrame([(dt.date(2026, 1, 1), True), (dt.date(2026, 4, 21), True)], "holiday_date date, is_weekday boolean")
+    clock = BusinessClock(spark, holidays)
+    records = spark.createDataFrame([], """id string, issue_type string, status string, priority string, assignee array<struct<id:string,name:string,email:string>>,
+        timestamps array<struct<created_at:string,resolved_at:string>>, exported_at timestamp, source_file string, record_no int, gold_rows long""")
+    records = records.union(records.sample(0.5)).repartition(2)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        for rows in (build_silver(records, clock), _contribution_entries(records, clock, "priority")):
+            with contextlib.redirect_stdout(io.StringIO()) as told:
+                rows.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", told.getvalue())]
+            assert 2_000 < max(sizes) <= 8_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+
+
+def test_timestamps_in_every_accepted_form(spark):
+    want = {"2026-01-05": "2026-01-05 00:00:00", "2026-01-05+03:00": "2026-01-04 21:00:00", "2026-01-05T10:00": "2026-01-05 10:00:00",
+            "2026-01-05 10:00Z": "2026-01-05 10:00:00", "2026-01-05T10:00-03:00": "2026-01-05 13:00:00", "2026-01-05 10:00:30.123456789": "2026-01-05 10:00:30.123456",
+            "2026-01-05T10:00:30.5-03:30": "2026-01-05 13:30:30.5", "2026-02-30": None, "2026-01-05T25:00": None, "2026-01-05T10": None, "2026-1-5": None,
+            "2026-01-05T10:00:30Z ": None, "2026-01-05T10:00:30+19:00": None, "now": None, "": None}
+    rows = spark.createDataFrame(list(want), "string").select("value", parse_utc_timestamp(F.col("value")).cast("string").alias("got")).collect()
+    assert {r.value: r.got for r in rows} == want
